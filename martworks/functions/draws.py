@@ -80,3 +80,42 @@ def duckdb_stable_hash(key_sql: str) -> str:
     """The same hash as :func:`stable_hash` of one key, written as DuckDB SQL."""
     text = f"coalesce(CAST({key_sql} AS VARCHAR), '\\N')"
     return f"CAST(('0x' || substr(md5({text}), 1, {_HASH_DIGITS})) AS BIGINT)"
+
+
+def row_text(df, columns=None) -> Column:
+    """A canonical text of a row: instants as epoch microseconds, bytes as hex, the rest as text.
+
+    Equal rows give equal texts, and the text does not depend on the session
+    time zone, so draws keyed by it are repeatable anywhere.
+    """
+    from pyspark.sql import types as T
+
+    names = columns or df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = []
+    for name in names:
+        t = types[name]
+        c = F.col(name)
+        if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+            c = F.unix_micros(c.cast("timestamp"))
+        elif isinstance(t, T.BinaryType):
+            c = F.hex(c)
+        parts.append(c)
+    return key_text(*parts)
+
+
+def duckdb_row_text(columns: Sequence[tuple[str, str]]) -> str:
+    """The text of :func:`row_text` in DuckDB SQL, for ``(column, kind)`` pairs.
+
+    ``kind`` is ``ts`` for instants, ``bin`` for bytes and ``val`` otherwise.
+    """
+    parts = []
+    for name, kind in columns:
+        if kind == "ts":
+            expr = f"epoch_us({name})"
+        elif kind == "bin":
+            expr = f"hex({name})"
+        else:
+            expr = name
+        parts.append(f"coalesce(CAST({expr} AS VARCHAR), '\\N')")
+    return "concat_ws(':', " + ", ".join(parts) + ")"

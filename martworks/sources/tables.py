@@ -12,6 +12,7 @@ back is also how a job cuts a long lineage.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,3 +129,26 @@ def insert_rows(spark: SparkSession, name: str, columns: list[str], rows: list[t
         ]
     )
     df.write.insertInto(name)
+
+
+@contextmanager
+def _dynamic_partition_overwrite(spark: SparkSession):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace only the partitions of table ``name`` that ``df`` has rows for.
+
+    Columns of ``df`` must follow the table's stored order (partition columns last).
+    """
+    with _dynamic_partition_overwrite(df.sparkSession):
+        df.write.insertInto(name, overwrite=True)
