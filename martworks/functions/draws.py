@@ -69,6 +69,17 @@ def bucket(n: int, *keys: Column | str) -> Column:
     return F.pmod(stable_hash(*keys), F.lit(n))
 
 
+def fast_uniform(seed: int, label: str, *keys: Column | str) -> Column:
+    """A draw in [0, 1) from one ``xxhash64`` of seed, label and keys.
+
+    Much cheaper than :func:`uniform` (no text is built), for hot paths such as
+    fan-outs that draw for every generated row; like :func:`uniform` it depends
+    only on its inputs, never on the partitioning, but only Spark computes it.
+    """
+    h = F.xxhash64(F.lit(int(seed)), F.lit(label), *[F.col(k) if isinstance(k, str) else k for k in keys])
+    return F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(_DRAW_SCALE)
+
+
 def duckdb_uniform(seed: int, label: str, *key_sql: str) -> str:
     """The same draw as :func:`uniform`, written as DuckDB SQL over the given key expressions."""
     parts = [f"'{int(seed)}'", f"'{label}'"] + [f"coalesce(CAST({k} AS VARCHAR), '\\N')" for k in key_sql]

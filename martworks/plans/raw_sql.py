@@ -36,30 +36,6 @@ KEYED_SAMPLE_SQL = f"""
 SELECT * FROM raw_payments WHERE {duckdb_uniform(1, 'sample', _PAYMENT_ROW)} < 0.8
 """
 
-_ORDER_COLUMNS = [
-    ("order_id", "val"), ("user_id", "val"), ("product_id", "val"), ("order_timestamp", "ts"),
-    ("quantity", "val"), ("item_price", "val"), ("discount_amount", "val"), ("traffic_source", "val"),
-    ("promo_code", "val"), ("order_status", "val"), ("address_hash", "bin"), ("city_name", "val"),
-    ("district_name", "val"), ("region", "val"), ("ingested_at", "ts"),
-]
-_ORDER_NAMES = ", ".join(c for c, _ in _ORDER_COLUMNS)
-_ORDER_ROW = duckdb_row_text(_ORDER_COLUMNS + [("copy_no", "val")])
-
-GEN_RAW_PAYMENTS_SQL = f"""
-WITH c AS (SELECT *, row_number() OVER (PARTITION BY {_ORDER_NAMES}) AS copy_no FROM raw_orders),
-h AS (SELECT *, {duckdb_stable_hash(_ORDER_ROW)} AS row_h FROM c),
-a AS (SELECT h.*, i FROM h, range(1, 401) t(i))
-SELECT CAST(5000 + i AS VARCHAR) AS payment_id, order_id, user_id,
-       order_timestamp + to_hours(CAST(floor({duckdb_uniform(1, 'hours', 'row_h', 'i')} * 3) AS INTEGER)) AS payment_ts,
-       quantity * item_price - discount_amount AS payment_amount,
-       ['card', 'google_pay', 'apple_pay', 'cash_on_delivery'][CAST(floor({duckdb_uniform(1, 'method', 'row_h', 'i')} * 4) AS INTEGER) + 1]
-           AS payment_method,
-       ['paid', 'refunded'][CAST(floor({duckdb_uniform(1, 'status', 'row_h', 'i')} * 2) AS INTEGER) + 1] AS payment_status,
-       discount_amount
-FROM a
-WHERE {duckdb_uniform(1, 'keep', 'row_h', 'i')} < 0.8
-"""
-
 GEN_RAW_CUSTOMERS_SQL = f"""
 SELECT user_id,
        DATE '2026-01-31' - CAST(floor(60.0 + {duckdb_uniform(1, 'registration', 'user_id')} * 300 + 0.5) AS INTEGER)

@@ -332,6 +332,14 @@ def run_shop_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def run_gen_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As many generated customers as the given shop customers table has rows."""
+    customers, _, _, _ = _shop(spark, source_dir)
+    ns = fresh_name("shop")
+    create_table(spark, ns, "customers", SHOP_CUSTOMERS)
+    return store_append(gen_customers(spark, customers.count(), seed=1, as_of="2026-01-31"), ns, "customers")
+
+
 def run_key_problems(spark: SparkSession, source_dir: str) -> DataFrame:
     return shop_key_problems(*_shop(spark, source_dir))
 

@@ -60,6 +60,14 @@ FROM range(1, 1000001) t(s), b
 WHERE c >= 1
 """
 
+GEN_CUSTOMERS_SQL = f"""
+SELECT i AS customer_id, 'Customer_' || CAST(i AS VARCHAR) AS customer_name,
+       DATE '2026-01-31' - CAST(floor({duckdb_uniform(1, 'join_days', 'i')} * 1825.0) AS INTEGER) AS join_date,
+       ['Північ', 'Південь', 'Схід', 'Захід', 'Центр'][CAST(floor({duckdb_uniform(1, 'region', 'i')} * 5) AS INTEGER) + 1]
+           AS region
+FROM range(1, (SELECT count(*) FROM shop_customers) + 1) t(i)
+"""
+
 
 def key_problems_sql(table: str, key: str) -> str:
     """NULL or repeated keys of one table with their row and distinct-row counts."""

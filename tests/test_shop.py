@@ -142,3 +142,8 @@ def test_store_if_absent_second_offer_changes_nothing(spark):
     again = store_if_absent(spark.range(10).toDF("id"), ns, "t")
     assert again.count() == 3
     assert spark.table(qualified(ns, "t")).count() == 3
+
+
+def test_gen_customers_matches_sql(spark):
+    folder = source_dir("sf0.001")
+    assert_matches_sql(shop.run_gen_customers(spark, folder), S.GEN_CUSTOMERS_SQL, folder)
