@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.dates import as_date, date_key, utc_date, weekday_name, whole_seconds_between
 from martworks.functions.draws import pick
-from martworks.operators.numbering import dense_key_ordered
+from martworks.operators.numbering import dense_key_ordered, dense_key_unordered
 from martworks.operators.point_in_time import point_in_time_join
 from martworks.sources.tables import Layers, SourceTables, store_if_absent
 
@@ -216,7 +216,6 @@ def fact_sales(
     d_date: DataFrame,
     d_location: DataFrame,
     as_of: dt.date,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Staged orders with their five dimension keys; misses stay NULL, repeats multiply."""
     s = staged_orders.select(
@@ -234,9 +233,9 @@ def fact_sales(
         F.col("item_price").cast(MONEY).alias("item_price"),
         F.col("discount_amount").cast(MONEY).alias("discount_amount"),
     )
-    # Any numbering would do; numbering in the order of all columns makes a rebuild
-    # give every fact row the same key again.
-    return dense_key_ordered(rows, rows.columns, "sales_key", num_partitions=num_partitions)
+    # The row key may follow any order, so the fact is numbered where it stands:
+    # no sort or shuffle of the whole fact, only a checkpoint and per-partition counts.
+    return dense_key_unordered(rows, "sales_key")
 
 
 def fact_payments(
@@ -451,7 +450,7 @@ class WarehouseBuild:
             "fact_sales",
             lambda: fact_sales(
                 self.stage_orders(), self.dim_order(), self.dim_customer(), self.dim_product(),
-                self.dim_date(), self.dim_location(), self.as_of, self.num_partitions,
+                self.dim_date(), self.dim_location(), self.as_of,
             ),
         )
 

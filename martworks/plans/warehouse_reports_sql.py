@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from martworks.plans.warehouse_sql import (
     FACT_PAYMENTS_SQL,
-    FACT_SALES_SQL,
+    FACT_SALES_ROWS_SQL,
     FACT_SESSIONS_SQL,
     STAGE_ORDERS_SQL,
     STAGE_PAYMENTS_SQL,
@@ -24,7 +24,7 @@ FROM ({fact_sql}) f""")
 
 
 ORPHAN_KEY_REPORT_SQL = " UNION ALL ".join([
-    _null_counts(FACT_SALES_SQL, "fact_sales",
+    _null_counts(FACT_SALES_ROWS_SQL, "fact_sales",
                  ["order_key_FK", "customer_key_FK", "product_key_FK", "date_key_FK", "location_key_FK"]),
     _null_counts(FACT_PAYMENTS_SQL, "fact_payments", ["order_key_FK", "customer_key_FK", "date_key_FK"]),
     _null_counts(FACT_SESSIONS_SQL, "fact_sessions", ["customer_key_FK", "date_key_FK"]),
