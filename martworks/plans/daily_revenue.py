@@ -32,6 +32,19 @@ def daily_revenue(staged: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_touched_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows whose order date occurs in ``batch``.
+
+    An equi-join on the partition column lets Spark prune the scan to the touched
+    dates at run time; a NULL date (its own partition) is read only when present.
+    """
+    touched = batch.select("order_date").distinct()
+    affected = stored.join(F.broadcast(touched.where(F.col("order_date").isNotNull())), "order_date", "left_semi")
+    if touched.where(F.col("order_date").isNull()).limit(1).count():
+        affected = affected.unionByName(stored.where(F.col("order_date").isNull()))
+    return affected
+
+
 def refresh_daily_revenue(spark: SparkSession, raw_batch: DataFrame, namespace: str) -> DataFrame:
     """Apply one batch of raw orders; return the stored daily table."""
     ensure_namespace(spark, namespace)
@@ -44,9 +57,7 @@ def refresh_daily_revenue(spark: SparkSession, raw_batch: DataFrame, namespace:
             "parquet"
         ).partitionBy("order_date").saveAsTable(daily_name)
     staged.write.insertInto(staged_name)
-    touched = staged.select("order_date").distinct()
-    stored = spark.table(staged_name)
-    affected = stored.join(F.broadcast(touched), stored["order_date"].eqNullSafe(touched["order_date"]), "left_semi")
+    affected = rows_of_touched_dates(spark.table(staged_name), staged)
     rebuilt = daily_revenue(affected)
     overwrite_partitions(rebuilt.select(*DAILY_COLUMNS[1:], "order_date"), daily_name)
     return spark.table(daily_name).select(*DAILY_COLUMNS)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from martworks.operators.point_in_time import point_in_time_join
 from martworks.plans import customer_history as H
 from martworks.plans import raw_sql
-from martworks.plans.daily_revenue import refresh_daily_revenue
+from martworks.functions.dates import utc_date
+from martworks.plans.daily_revenue import refresh_daily_revenue, rows_of_touched_dates
+from martworks.plans.warehouse import stage_orders
 from martworks.session import fresh_name
 from martworks.sources.schemas import RAW_CUSTOMERS
 from martworks.sources.tables import SourceTables
@@ -96,3 +98,15 @@ def test_refresh_rewrites_only_touched_dates(spark):
     for r in after.collect():
         if r.order_date not in touched and (r.order_date, r.product_id) in first_rows:
             assert tuple(r) == first_rows[(r.order_date, r.product_id)]
+
+
+def test_refresh_reads_only_touched_date_partitions(spark):
+    raw = SourceTables(spark, source_dir("sf0.001")).read("raw_orders")
+    ns = fresh_name("daily_prune")
+    refresh_daily_revenue(spark, raw, ns)
+    stored = spark.table(f"`{ns}`.`staged_orders_by_date`")
+    batch = stage_orders(raw.where(F.col("ingested_at") >= F.lit("2025-07-01").cast("timestamp")))
+    batch = batch.withColumn("order_date", utc_date("order_timestamp"))
+    affected = rows_of_touched_dates(stored, batch)
+    affected.collect()
+    assert "dynamicpruningexpression(order_date" in affected._jdf.queryExecution().executedPlan().toString()
