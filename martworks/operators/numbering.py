@@ -38,12 +38,6 @@ def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
     return cols
 
 
-def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _number_fixed_partitions(fixed: DataFrame, key_name: str, columns: list[str]) -> DataFrame:
     """Number the rows of a checkpointed DataFrame in partition order, then row order."""
     tagged = fixed.select(
@@ -85,13 +79,15 @@ def dense_key_ordered(
     shared_dir(spark)
     columns = df.columns
     order_cols = _order_columns(order_by)
-    n = _partition_count(df, num_partitions)
-    ranged = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(n, *order_cols, F.col(_TIE))
-        .sortWithinPartitions(*order_cols, F.col(_TIE))
-        .drop(_TIE)
-    )
+    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    range_cols = [*order_cols, F.col(_TIE)]
+    # Without an explicit count, adaptive execution sizes the ranges from the data
+    # (merging neighbouring ranges keeps the order).
+    if num_partitions:
+        ranged = tagged.repartitionByRange(int(num_partitions), *range_cols)
+    else:
+        ranged = tagged.repartitionByRange(*range_cols)
+    ranged = ranged.sortWithinPartitions(*range_cols).drop(_TIE)
     fixed = ranged.checkpoint(eager=True)
     return _number_fixed_partitions(fixed, key_name, columns)
 

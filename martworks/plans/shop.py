@@ -34,7 +34,6 @@ from martworks.sources.tables import (
 # Report parameters: region and category labels are compared exactly.
 DEFAULT_REGION = "Центр"
 DEFAULT_CATEGORY = "Електроніка"
-DEFAULT_BUCKETS = 16
 SPENT = "decimal(20,2)"
 
 # Regions drawn for generated customers, each equally likely.
@@ -132,9 +131,14 @@ def top_spenders_correlated(
 # ---------------------------------------------------------------- layouts and hinted joins
 
 
-def store_bucketed(df: DataFrame, namespace: str, table: str, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Store ``df`` in ``buckets`` buckets by ``key``, sorted by it inside each bucket."""
+def store_bucketed(df: DataFrame, namespace: str, table: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` in ``buckets`` buckets by ``key``, sorted by it inside each bucket.
+
+    Tables joined on the key must share the bucket count.  By default it is the
+    session's shuffle partition count, which a cluster sizes to its data.
+    """
     spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_namespace(spark, namespace)
     name = qualified(namespace, table)
     df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
