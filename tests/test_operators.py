@@ -133,3 +133,11 @@ def test_order_and_session_generators_follow_their_rules(spark):
     lo, hi = lengths.agg(F.min("s"), F.max("s")).first()
     assert 60 <= lo and hi <= 960
     assert {r[0] for r in sessions.select("device_type").distinct().collect()} == set(G.DEVICE_TYPES)
+
+
+def test_unordered_keys_spread_a_single_partition_input(spark):
+    payments = SourceTables(spark, source_dir("sf0.01")).read("raw_payments").coalesce(1)
+    keyed = dense_key_unordered(payments, "row_key")
+    parts = keyed.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(parts) > 1
+    assert max(r["count"] for r in parts) < payments.count()
