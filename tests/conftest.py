@@ -62,6 +62,8 @@ def _norm(v):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, Decimal):
         v = float(v)
     if isinstance(v, float):
