@@ -95,3 +95,30 @@ def test_folder_table_reads_committed_rows(spark):
     name = jobs.register_folder_table(spark, fresh_name("streams"), "paid", sink, RAW_PAYMENTS.replace(
         ", ingested_at timestamp", ""))
     assert spark.table(name).count() == jobs.read_sink(spark, sink, RAW_PAYMENTS).count()
+
+
+def test_dedup_drops_redeliveries_after_restart(spark):
+    """All payments arrive, the job stops; a later file re-delivers some of them."""
+    payments = SourceTables(spark, source_dir(SCALE)).read("raw_payments")
+    folder, sink, ckpt = _folder(spark, "landing"), _folder(spark, "sink"), _folder(spark, "ckpt")
+    payments.coalesce(1).write.parquet(folder)
+    jobs.stream_dedup_payments(spark, folder, sink, ckpt).awaitTermination()
+    payments.where(F.pmod(F.xxhash64("payment_id"), F.lit(3)) == 0).coalesce(1).write.mode("append").parquet(folder)
+    jobs.stream_dedup_payments(spark, folder, sink, ckpt).awaitTermination()
+    out = jobs.read_sink(spark, sink, RAW_PAYMENTS)
+    assert out.count() == payments.select("payment_id").distinct().count()
+    assert_matches_sql(out, DEDUP_SQL, source_dir(SCALE))
+
+
+def test_latest_status_ignores_older_rows_arriving_late(spark):
+    """Newer rows arrive first; older rows of the same orders arrive after a restart."""
+    orders = SourceTables(spark, source_dir(SCALE)).read("raw_orders")
+    cut = orders.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
+    newer = orders.where(F.unix_micros("ingested_at") >= cut)
+    older = orders.where(F.unix_micros("ingested_at") < cut)
+    folder, ns, ckpt = _folder(spark, "landing"), fresh_name("late_test"), _folder(spark, "ckpt")
+    newer.coalesce(1).write.parquet(folder)
+    jobs.stream_order_latest_status(spark, folder, ns, ckpt, buckets=8).awaitTermination()
+    older.coalesce(1).write.mode("append").parquet(folder)
+    jobs.stream_order_latest_status(spark, folder, ns, ckpt, buckets=8).awaitTermination()
+    assert_matches_sql(jobs.stored_latest_status(spark, ns), LATEST_SQL, source_dir(SCALE))
