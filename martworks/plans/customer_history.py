@@ -15,19 +15,20 @@ The stored history is kept current by merging snapshot batches:
 
 Loading snapshots in several batches therefore gives the same table as one
 load of all, late snapshots included, and rerunning a batch changes nothing.
-The per-user window is partitioned by user; a user with a huge number of
-snapshots is processed by one task, which spills rather than fails.
+Nothing groups a user's snapshots in one task, so a user with a huge number of
+snapshots is spread like any other rows (see :func:`customer_versions`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.dates import as_date, utc_date
 from martworks.functions.draws import bucket
+from martworks.operators.numbering import dense_key_ordered
 from martworks.operators.point_in_time import point_in_time_join
 from martworks.session import fresh_name
 from martworks.sources.tables import SourceTables, ensure_namespace, overwrite_partitions, qualified, table_exists
@@ -42,27 +43,45 @@ _BUCKET = "user_bucket"
 
 
 def customer_versions(snapshots: DataFrame) -> DataFrame:
-    """The version history of every user in ``snapshots`` (computed from scratch)."""
+    """The version history of every user in ``snapshots`` (computed from scratch).
+
+    No step gathers one user's rows in one task: snapshots get dense keys in
+    (user, extraction time) order by range partitioning, which splits even a user
+    holding a third of all rows, and each snapshot meets its predecessor by a
+    join on key - 1, a unique key.  Kept versions are numbered the same way and
+    meet their successor on key + 1.
+    """
     s = snapshots.where(F.col("user_id").isNotNull()).select(*SNAPSHOT_COLUMNS).distinct()
-    by_time = Window.partitionBy("user_id").orderBy("extracted_at")
-    first = F.row_number().over(by_time) == 1
-    changed = first
+    order = ["user_id", "extracted_at", *ATTRIBUTES]
+    seq = dense_key_ordered(s, order, "__seq")
+    prev = seq.select(
+        (F.col("__seq") + 1).alias("__seq"),
+        F.col("user_id").alias("__p_user"),
+        *[F.col(a).alias(f"__p_{a}") for a in ATTRIBUTES],
+    )
+    paired = seq.join(prev, "__seq", "left")
+    first = F.col("__p_user").isNull() | (F.col("__p_user") != F.col("user_id"))
+    opens = first
     for a in ATTRIBUTES:
-        changed = changed | ~F.col(a).eqNullSafe(F.lag(a).over(by_time))
-    starts = s.withColumn("__first", first).withColumn("__opens", changed).where("__opens")
-    starts = starts.withColumn(
-        "valid_from",
-        F.when(F.col("__first"), F.coalesce(F.col("registration_date"), utc_date("extracted_at"))).otherwise(
-            utc_date("extracted_at")
-        ),
+        opens = opens | ~F.col(a).eqNullSafe(F.col(f"__p_{a}"))
+    day = utc_date("extracted_at")
+    starts = paired.where(opens).select(
+        *SNAPSHOT_COLUMNS,
+        F.when(first, F.coalesce(F.col("registration_date"), day)).otherwise(day).alias("valid_from"),
+    )
+    # Of versions starting on one day only the last is kept.
+    last_of_day = starts.groupBy("user_id", "valid_from").agg(F.max("extracted_at").alias("extracted_at"))
+    kept = starts.join(last_of_day, ["user_id", "valid_from", "extracted_at"], "left_semi")
+    numbered = dense_key_ordered(kept, order, "__k")
+    first_key = numbered.groupBy("user_id").agg(F.min("__k").alias("__k0"))
+    nxt = numbered.select(
+        (F.col("__k") - 1).alias("__k"), F.col("user_id").alias("__n_user"), F.col("valid_from").alias("__n_from")
     )
-    last_of_day = Window.partitionBy("user_id", "valid_from").orderBy(F.col("extracted_at").desc())
-    kept = starts.withColumn("__rank", F.row_number().over(last_of_day)).where(F.col("__rank") == 1)
-    order = Window.partitionBy("user_id").orderBy("extracted_at")
-    next_from = F.lead("valid_from").over(order)
-    return kept.select(
+    linked = numbered.join(first_key, "user_id").join(nxt, "__k", "left")
+    next_from = F.when(F.col("__n_user") == F.col("user_id"), F.col("__n_from"))
+    return linked.select(
         "user_id",
-        F.row_number().over(order).cast("long").alias("version_no"),
+        (F.col("__k") - F.col("__k0") + 1).cast("long").alias("version_no"),
         "registration_date",
         "city",
         "account_status",

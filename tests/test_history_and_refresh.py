@@ -110,3 +110,41 @@ def test_refresh_reads_only_touched_date_partitions(spark):
     affected = rows_of_touched_dates(stored, batch)
     affected.collect()
     assert "dynamicpruningexpression(order_date" in affected._jdf.queryExecution().executedPlan().toString()
+
+
+def _versions_by_windows(snapshots):
+    """Brute force: the same history with per-user windows."""
+    from pyspark.sql import Window
+
+    s = snapshots.where(F.col("user_id").isNotNull()).distinct()
+    w = Window.partitionBy("user_id").orderBy("extracted_at")
+    first = F.row_number().over(w) == 1
+    opens = first
+    for a in ("registration_date", "city", "account_status"):
+        opens = opens | ~F.col(a).eqNullSafe(F.lag(a).over(w))
+    day = F.to_date("extracted_at")
+    starts = s.withColumn("__f", first).withColumn("__o", opens).where("__o").withColumn(
+        "valid_from", F.when(F.col("__f"), F.coalesce("registration_date", day)).otherwise(day))
+    d = Window.partitionBy("user_id", "valid_from").orderBy(F.col("extracted_at").desc())
+    kept = starts.withColumn("__r", F.row_number().over(d)).where("__r = 1")
+    nxt = F.lead("valid_from").over(w)
+    return kept.select("user_id", F.row_number().over(w).cast("long").alias("version_no"), "registration_date",
+                       "city", "account_status", "valid_from", F.date_sub(nxt, 1).alias("valid_to"),
+                       nxt.isNull().alias("is_current"))
+
+
+def test_history_of_a_user_holding_a_third_of_all_snapshots(spark):
+    # Made-up snapshots: one user changes city every few days across a third of all rows.
+    base = spark.range(0, 9000)
+    rows = base.select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 700).cast("string")).alias("user_id"),
+        F.lit(dt.date(2024, 1, 1)).alias("registration_date"),
+        F.element_at(F.array(F.lit("Kyiv"), F.lit("Lviv"), F.lit("Odesa")),
+                     (F.floor(F.col("id") / 21) % 3 + 1).cast("int")).alias("city"),
+        F.lit("active").alias("account_status"),
+        F.timestamp_add("HOUR", F.col("id").cast("int") * 7, F.lit(dt.datetime(2024, 1, 2))).alias("extracted_at"),
+    )
+    ours = H.customer_versions(rows)
+    assert normalized_rows(ours.collect()) == normalized_rows(_versions_by_windows(rows).collect())
+    plan = ours._jdf.queryExecution().executedPlan().toString()
+    assert "windowspecdefinition(user_id" not in plan
