@@ -149,3 +149,24 @@ def test_two_revenue_formulas_and_browse_only_customers(spark):
     assert [(r.customer_key_FK, r.total_spend, r.total_sessions) for r in yearly] == [(1, Decimal("24.00"), None)]
     browse = W.browse_only_customers(sales, sessions, calendar).collect()
     assert [(r.customer_key_FK, r.total_sessions, r.total_product_views) for r in browse] == [(2, 1, 5)]
+
+
+def test_same_warehouse_from_many_files(spark, scratch_dir):
+    """Sources split over many files and partitions give the same tables."""
+    import os
+    import uuid
+
+    from martworks.sources.tables import SourceTables
+
+    single = source_dir("odd")
+    folder = os.path.join(scratch_dir, f"multi-{uuid.uuid4().hex[:8]}")
+    src = SourceTables(spark, single)
+    for t in ("raw_orders", "raw_payments", "raw_sessions", "raw_customers", "raw_products"):
+        src.read(t).repartition(7).write.parquet(os.path.join(folder, f"{t}.parquet"))
+    one = W.open_build(spark, single)
+    many = W.open_build(spark, folder)
+    for table in ("dim_order", "dim_customer", "dim_location", "fact_payments", "mart_daily_sales",
+                  "mart_customer_year"):
+        assert normalized_rows(getattr(one, table)().collect()) == normalized_rows(getattr(many, table)().collect())
+    assert normalized_rows(one.fact_sales().drop("sales_key").collect()) == normalized_rows(
+        many.fact_sales().drop("sales_key").collect())
