@@ -157,14 +157,25 @@ def store_partitioned(df: DataFrame, namespace: str, table: str, column: str) ->
 JOIN_HINTS = {"broadcast": "broadcast", "sort-merge": "merge", "shuffle-hash": "shuffle_hash"}
 
 
-def customer_totals(customers: DataFrame, orders: DataFrame, strategy: str = "sort-merge") -> DataFrame:
+MAX_BROADCAST_TOTALS = 5_000_000
+
+
+def customer_totals(
+    customers: DataFrame, orders: DataFrame, strategy: str = "sort-merge",
+    max_broadcast_rows: int = MAX_BROADCAST_TOTALS,
+) -> DataFrame:
     """Every customer with the sum of its orders (NULL without orders), joined with ``strategy``.
 
     The strategy (``broadcast``, ``sort-merge`` or ``shuffle-hash``) only steers
     the physical join; the rows are the same for each.  Broadcasting puts all
-    per-customer totals in every executor's memory, so choose it only when the
-    customer count is known to be small.
+    per-customer totals in every executor's memory, so it is used only when an
+    estimate of the number of ordering customers (HyperLogLog, one small job) is
+    within ``max_broadcast_rows``; beyond that the join falls back to sort-merge.
     """
+    if strategy == "broadcast":
+        estimate = orders.agg(F.approx_count_distinct("customer_id", 0.05)).first()[0]
+        if estimate > max_broadcast_rows:
+            strategy = "sort-merge"
     hint = JOIN_HINTS[strategy]
     totals = orders.groupBy("customer_id").agg(F.sum("total_amount").cast(SPENT).alias("total_spent"))
     return customers.select("customer_id").join(totals.hint(hint), "customer_id", "left")

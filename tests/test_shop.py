@@ -78,6 +78,14 @@ def test_hinted_join_strategy_visible_and_same_rows(spark, strategy, marker):
     assert rows == normalized_rows(shop.customer_totals(customers, orders, "sort-merge").collect())
 
 
+def test_broadcast_falls_back_above_the_size_limit(spark):
+    customers, orders, _, _ = shop._shop(spark, source_dir("sf0.01"))
+    df = shop.customer_totals(customers, orders, "broadcast", max_broadcast_rows=10)
+    rows = normalized_rows(df.collect())
+    assert "SortMergeJoin" in _plan(df)
+    assert rows == normalized_rows(shop.customer_totals(customers, orders, "sort-merge").collect())
+
+
 def test_key_problems_reports_nulls_and_repeats(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "x"), (3, "z")], "k long, v string")
     got = normalized_rows((r.key_value, r.row_count, r.distinct_rows) for r in key_problems(df, "k", "t").collect())
