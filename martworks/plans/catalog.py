@@ -98,6 +98,24 @@ def most_reviewed_games(flat_reviews: DataFrame, flat_games: DataFrame, k: int =
     floods one join task.
     """
     per_app = flat_reviews.groupBy("appid").agg(F.count(F.lit(1)).alias("__reviews"))
+    return _most_reviewed(per_app, flat_games, k)
+
+
+def review_counts_from_documents(review_docs: DataFrame) -> DataFrame:
+    """Flat review rows per app, counted from the documents' list sizes without
+    unnesting a single review; apps without reviews are left out."""
+    ok = review_docs.where(F.col("review_data.success") == 1)
+    size = F.coalesce(F.size("review_data.reviews"), F.lit(0))
+    per_app = ok.groupBy("appid").agg(F.sum(size).alias("__reviews"))
+    return per_app.where(F.col("__reviews") > 0)
+
+
+def most_reviewed_games_from_documents(review_docs: DataFrame, flat_games: DataFrame, k: int = 20) -> DataFrame:
+    """:func:`most_reviewed_games` straight from review documents, counting list sizes."""
+    return _most_reviewed(review_counts_from_documents(review_docs), flat_games, k)
+
+
+def _most_reviewed(per_app: DataFrame, flat_games: DataFrame, k: int) -> DataFrame:
     rows_per_name = flat_games.groupBy("appid", "name").agg(F.count(F.lit(1)).alias("__rows"))
     pairs = per_app.join(rows_per_name, "appid")
     counts = pairs.groupBy("name").agg(F.sum(F.col("__reviews") * F.col("__rows")).alias("review_count"))
@@ -238,7 +256,7 @@ def run_describe_review_schema(spark, source_dir):
 
 
 def run_most_reviewed_games(spark, source_dir):
-    return most_reviewed_games(flatten_reviews(_reviews(spark, source_dir)), flatten_games(_games(spark, source_dir)))
+    return most_reviewed_games_from_documents(_reviews(spark, source_dir), flatten_games(_games(spark, source_dir)))
 
 
 def run_genre_avg_price(spark, source_dir):

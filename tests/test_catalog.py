@@ -104,6 +104,16 @@ def test_most_reviewed_multiplies_by_game_rows(spark):
     assert [tuple(r) for r in C.most_reviewed_games(reviews, games).collect()] == [("G", 6)]
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_review_counts_from_list_sizes_equal_flat_counts(spark, scale):
+    src = spark.read.parquet(source_dir(scale) + "/review_docs.parquet")
+    games = C.flatten_games(spark.read.parquet(source_dir(scale) + "/game_docs.parquet"))
+    by_size = C.most_reviewed_games_from_documents(src, games)
+    by_rows = C.most_reviewed_games(C.flatten_reviews(src), games)
+    assert normalized_rows(by_size.collect()) == normalized_rows(by_rows.collect())
+    assert "explode(" not in by_size._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_playtime_in_hours_and_failed_fetches(spark):
     docs = spark.createDataFrame(
         [
