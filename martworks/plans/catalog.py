@@ -27,30 +27,52 @@ from martworks.sources.tables import SourceTables, store_replace
 _DATA = "app_details.data"
 
 
-def _genre_names(genres_col: str) -> F.Column:
-    return F.transform(F.col(genres_col), lambda g: g["description"])
+# Flat review columns and where each comes from inside one review of the document.
+REVIEW_FIELDS = {
+    "review_id": "recommendationid",
+    "review_text": "review",
+    "language": "language",
+    "is_positive": "voted_up",
+    "helpful_votes": "votes_up",
+    "created_at": "timestamp_created",
+    "author_id": "author.steamid",
+    "playtime_hours_total": "author.playtime_forever",
+    "author_games_count": "author.num_games_owned",
+}
+
+GAME_FIELDS = {
+    "original_name": "name_from_applist",
+    "name": f"{_DATA}.name",
+    "type": f"{_DATA}.type",
+    "is_free": f"{_DATA}.is_free",
+    "release_date": f"{_DATA}.release_date.date",
+    "price": f"{_DATA}.price_overview.final",
+    "currency": f"{_DATA}.price_overview.currency",
+    "discount": f"{_DATA}.price_overview.discount_percent",
+    "description": f"{_DATA}.short_description",
+    "website": f"{_DATA}.website",
+    "image_url": f"{_DATA}.header_image",
+}
 
 
 def flatten_games(game_docs: DataFrame) -> DataFrame:
     """Flat game rows of successfully fetched apps, developers zipped with genres.
 
     An app gives ``max(|developers|, |genres|)`` rows; one with neither gives none.
+    Every field is lifted out of the document before the rows are generated, so a
+    query that uses a few flat columns reads only those nested fields.
     """
     ok = game_docs.where(F.col("app_details.success"))
-    return ok.select(
+    lifted = ok.select(
         "appid",
-        F.col("name_from_applist").alias("original_name"),
-        F.col(f"{_DATA}.name").alias("name"),
-        F.col(f"{_DATA}.type").alias("type"),
-        F.col(f"{_DATA}.is_free").alias("is_free"),
-        F.col(f"{_DATA}.release_date.date").alias("release_date"),
-        F.col(f"{_DATA}.price_overview.final").alias("price"),
-        F.col(f"{_DATA}.price_overview.currency").alias("currency"),
-        F.col(f"{_DATA}.price_overview.discount_percent").alias("discount"),
-        F.col(f"{_DATA}.short_description").alias("description"),
-        F.col(f"{_DATA}.website").alias("website"),
-        F.col(f"{_DATA}.header_image").alias("image_url"),
-        zipped_inline(F.col(f"{_DATA}.developers"), _genre_names(f"{_DATA}.genres"), "developers", "genres"),
+        *[F.col(path).alias(name) for name, path in GAME_FIELDS.items()],
+        F.col(f"{_DATA}.developers").alias("__developers"),
+        F.col(f"{_DATA}.genres.description").alias("__genres"),
+    )
+    return lifted.select(
+        "appid",
+        *GAME_FIELDS,
+        zipped_inline(F.col("__developers"), F.col("__genres"), "developers", "genres"),
     )
 
 
@@ -59,7 +81,7 @@ def zipped_unnest(game_docs: DataFrame) -> DataFrame:
     has_data = game_docs.where(F.col(_DATA).isNotNull())
     exploded = has_data.select(
         "appid",
-        zipped_posexplode(F.col(f"{_DATA}.developers"), _genre_names(f"{_DATA}.genres"), "developer", "genre"),
+        zipped_posexplode(F.col(f"{_DATA}.developers"), F.col(f"{_DATA}.genres.description"), "developer", "genre"),
     )
     return exploded.select(
         "appid",
@@ -69,22 +91,25 @@ def zipped_unnest(game_docs: DataFrame) -> DataFrame:
     )
 
 
-def flatten_reviews(review_docs: DataFrame) -> DataFrame:
-    """One row per review of an app whose fetch succeeded (``success = 1``)."""
+def flatten_reviews(review_docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per review of an app whose fetch succeeded (``success = 1``).
+
+    ``columns`` picks flat review columns (all by default).  Each one is taken as
+    the list of that field over the app's reviews and the lists are zipped back
+    into rows, so only the chosen nested fields are read: counting languages
+    never reads review texts.  A NULL review gives NULL in every field.
+    """
+    wanted = list(columns) if columns else list(REVIEW_FIELDS)
     ok = review_docs.where(F.col("review_data.success") == 1)
-    reviews = ok.select("appid", F.explode("review_data.reviews").alias("r"))
-    return reviews.select(
-        "appid",
-        F.col("r.recommendationid").alias("review_id"),
-        F.col("r.review").alias("review_text"),
-        F.col("r.language").alias("language"),
-        F.col("r.voted_up").alias("is_positive"),
-        F.col("r.votes_up").alias("helpful_votes"),
-        F.timestamp_seconds(F.col("r.timestamp_created")).alias("created_at"),
-        F.col("r.author.steamid").alias("author_id"),
-        (F.col("r.author.playtime_forever") / F.lit(60.0)).cast("double").alias("playtime_hours_total"),
-        F.col("r.author.num_games_owned").alias("author_games_count"),
-    )
+    lists = [F.col(f"review_data.reviews.{REVIEW_FIELDS[c]}").alias(c) for c in wanted]
+    rows = ok.select("appid", F.inline(F.arrays_zip(*lists)))
+    converted = {
+        "created_at": F.timestamp_seconds(F.col("created_at")).alias("created_at"),
+        "playtime_hours_total": (F.col("playtime_hours_total") / F.lit(60.0)).cast("double").alias(
+            "playtime_hours_total"
+        ),
+    }
+    return rows.select("appid", *[converted.get(c, F.col(c)) for c in wanted])
 
 
 # ---------------------------------------------------------------- reports
@@ -105,7 +130,9 @@ def review_counts_from_documents(review_docs: DataFrame) -> DataFrame:
     """Flat review rows per app, counted from the documents' list sizes without
     unnesting a single review; apps without reviews are left out."""
     ok = review_docs.where(F.col("review_data.success") == 1)
-    size = F.coalesce(F.size("review_data.reviews"), F.lit(0))
+    # The list of one small field has one entry per review (NULL reviews included),
+    # so only that field is read.
+    size = F.coalesce(F.size("review_data.reviews.recommendationid"), F.lit(0))
     per_app = ok.groupBy("appid").agg(F.sum(size).alias("__reviews"))
     return per_app.where(F.col("__reviews") > 0)
 
@@ -284,11 +311,12 @@ def run_approx_top_developers(spark, source_dir):
 
 
 def run_game_review_stats(spark, source_dir):
-    return game_review_stats(flatten_reviews(_reviews(spark, source_dir)))
+    columns = ["is_positive", "playtime_hours_total", "language", "created_at"]
+    return game_review_stats(flatten_reviews(_reviews(spark, source_dir), columns))
 
 
 def run_review_playtime_quantiles(spark, source_dir):
-    return review_playtime_quantiles(flatten_reviews(_reviews(spark, source_dir)))
+    return review_playtime_quantiles(flatten_reviews(_reviews(spark, source_dir), ["playtime_hours_total"]))
 
 
 def run_games_csv_export(spark, source_dir):

@@ -78,3 +78,20 @@ def test_global_window_is_detected(spark):
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     df.collect()
     assert _unpartitioned_window_orders(df._jdf.queryExecution().executedPlan().toString())
+
+
+def _read_schemas(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        return " ".join(re.findall(r"ReadSchema: (struct<[^\n]*)", df._jdf.queryExecution().executedPlan().toString()))
+    finally:
+        df.sparkSession.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_document_reports_read_only_the_fields_they_use(spark):
+    stats = _read_schemas(catalog.run_game_review_stats(spark, source_dir("sf0.001")))
+    assert "language" in stats and "review:string" not in stats and "steamid" not in stats
+    counts = _read_schemas(catalog.run_most_reviewed_games(spark, source_dir("sf0.001")))
+    assert "review:string" not in counts and "short_description" not in counts
+    prices = _read_schemas(catalog.run_genre_avg_price(spark, source_dir("sf0.001")))
+    assert "final" in prices and "short_description" not in prices and "header_image" not in prices
