@@ -301,17 +301,23 @@ def mart_daily_sales(f_sales: DataFrame) -> DataFrame:
     )
 
 
-def mart_daily_sales_approx(f_sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The daily sales mart with HyperLogLog++ distinct counts, for very large facts.
+def mart_daily_sales_approx(f_sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """The daily sales mart with HLL-sketch distinct counts, for very large facts.
 
-    The sketches merge map-side, so no group ever ships its distinct values.
+    Sketches are exact while a group is small and bounded (2^``lg_config_k``
+    registers, about 0.8% error) when it is large; they merge map-side, so no
+    group ever ships its distinct values.
     """
     revenue = F.col("quantity_sold") * F.col("item_price") - F.col("discount_amount")
+
+    def distinct(col: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
     agg = f_sales.groupBy("date_key_FK", "product_key_FK", "location_key_FK").agg(
         F.sum("quantity_sold").cast("long").alias("total_quantity"),
         F.sum(revenue).cast(SUM_MONEY).alias("total_revenue"),
-        F.approx_count_distinct("order_key_FK", rsd).alias("total_orders"),
-        F.approx_count_distinct("customer_key_FK", rsd).alias("unique_customers"),
+        distinct("order_key_FK").alias("total_orders"),
+        distinct("customer_key_FK").alias("unique_customers"),
     )
     return agg.select(
         "date_key_FK", "product_key_FK", "location_key_FK", "total_quantity", "total_revenue",

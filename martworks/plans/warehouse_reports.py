@@ -110,11 +110,17 @@ def session_activity_daily(staged_sessions: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_users(raw_sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Sessions per start date (exact) and distinct users per day (HyperLogLog++)."""
+def approx_daily_users(raw_sessions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Sessions per start date (exact) and distinct users per day (HLL sketch).
+
+    The DataSketches HLL sketch keeps exact hash lists while a group is small and
+    switches to 2^``lg_config_k`` registers (about 0.8% error) as it grows, so
+    small days are counted exactly and large ones in bounded memory; sketches
+    merge map-side, so no day ships its users.
+    """
     return raw_sessions.groupBy(utc_date("session_start_ts").alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("user_id", rsd).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users"),
     )
 
 

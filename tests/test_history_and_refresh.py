@@ -148,3 +148,25 @@ def test_history_of_a_user_holding_a_third_of_all_snapshots(spark):
     assert normalized_rows(ours.collect()) == normalized_rows(_versions_by_windows(rows).collect())
     plan = ours._jdf.queryExecution().executedPlan().toString()
     assert "windowspecdefinition(user_id" not in plan
+
+
+def test_approximate_distinct_counts_within_five_percent(spark):
+    from martworks.plans import warehouse as W
+    from martworks.plans.warehouse_reports import approx_daily_users
+
+    sessions = SourceTables(spark, source_dir("sf0.01")).read("raw_sessions")
+    approx = {r.session_date: (r.sessions, r.users) for r in approx_daily_users(sessions).collect()}
+    exact = sessions.groupBy(utc_date("session_start_ts").alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("u"))
+    for r in exact.collect():
+        n, u = approx[r.d]
+        assert n == r.n and abs(u - r.u) <= 0.05 * r.u
+
+    build = W.open_build(spark, source_dir("odd"))
+    keys = ["date_key_FK", "product_key_FK", "location_key_FK"]
+    exact_mart = {tuple(r[k] for k in keys): r for r in build.mart_daily_sales().collect()}
+    for r in W.mart_daily_sales_approx(build.fact_sales()).collect():
+        e = exact_mart[tuple(r[k] for k in keys)]
+        assert r.total_quantity == e.total_quantity and r.total_revenue == e.total_revenue
+        assert abs(r.total_orders - e.total_orders) <= 0.05 * e.total_orders
+        assert abs(r.unique_customers - e.unique_customers) <= 0.05 * e.unique_customers
