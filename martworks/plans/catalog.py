@@ -266,65 +266,80 @@ def _reviews(spark, source_dir):
 
 
 def run_flatten_games(spark, source_dir):
+    """Flatten the game documents and store them as the flat games table."""
     return store_replace(flatten_games(_games(spark, source_dir)), fresh_name("catalog"), "games")
 
 
 def run_flatten_reviews(spark, source_dir):
+    """Flatten the review documents and store them as the flat reviews table."""
     return store_replace(flatten_reviews(_reviews(spark, source_dir)), fresh_name("catalog"), "reviews")
 
 
 def run_zipped_unnest(spark, source_dir):
+    """Developers paired with genres by position for every app with data."""
     return zipped_unnest(_games(spark, source_dir))
 
 
 def run_describe_review_schema(spark, source_dir):
+    """The top-level fields and types of the stored review documents."""
     stored = spark.read.parquet(SourceTables(spark, source_dir).path("review_docs"))
     return describe_schema(stored)
 
 
 def run_most_reviewed_games(spark, source_dir):
+    """The twenty most reviewed game names, counting reviews from list sizes."""
     return most_reviewed_games_from_documents(_reviews(spark, source_dir), flatten_games(_games(spark, source_dir)))
 
 
 def run_genre_avg_price(spark, source_dir):
+    """Mean listed price per genre, most expensive first."""
     return genre_avg_price(flatten_games(_games(spark, source_dir)))
 
 
 def run_genre_currency_avg_price(spark, source_dir):
+    """Mean listed price per genre and currency."""
     return genre_currency_avg_price(flatten_games(_games(spark, source_dir)))
 
 
 def run_free_paid_split(spark, source_dir):
+    """Distinct apps per free flag."""
     return free_paid_split(flatten_games(_games(spark, source_dir)))
 
 
 def run_deep_discounts(spark, source_dir):
+    """Distinct games discounted by more than half, largest discount first."""
     return deep_discounts(flatten_games(_games(spark, source_dir)))
 
 
 def run_top_developers(spark, source_dir):
+    """The twenty developers on the most flat game rows."""
     return top_developers(flatten_games(_games(spark, source_dir)))
 
 
 def run_approx_top_developers(spark, source_dir):
+    """Approximately the twenty developers on the most flat game rows, in bounded memory."""
     return approx_top_developers(flatten_games(_games(spark, source_dir)))
 
 
 def run_game_review_stats(spark, source_dir):
+    """Per-app review count, positive share, playtime, languages and review time span."""
     columns = ["is_positive", "playtime_hours_total", "language", "created_at"]
     return game_review_stats(flatten_reviews(_reviews(spark, source_dir), columns))
 
 
 def run_review_playtime_quantiles(spark, source_dir):
+    """Approximate median and 90th percentile of reviewer playtime per app."""
     return review_playtime_quantiles(flatten_reviews(_reviews(spark, source_dir), ["playtime_hours_total"]))
 
 
 def run_games_csv_export(spark, source_dir):
+    """Export the flat games as CSV with a header and read them back."""
     path = fresh_state_dir(spark, "games-csv")
     return export_games_csv(flatten_games(_games(spark, source_dir)), path)
 
 
 def run_catalog_build(spark, source_dir):
+    """Store both flat tables, run the five reports, export CSV; return the flat games."""
     tables = catalog_build(
         spark,
         _games(spark, source_dir),

@@ -135,11 +135,13 @@ def sessions_with_versions(raw_sessions: DataFrame, history: DataFrame, as_of: d
 
 
 def run_customer_history_merge(spark, source_dir):
+    """Merge all customer snapshots into a fresh versioned customer table."""
     snapshots = SourceTables(spark, source_dir).read("raw_customers")
     return merge_customer_snapshots(spark, snapshots, fresh_name("customers"))
 
 
 def run_point_in_time_lookup(spark, source_dir):
+    """Every session with the customer version valid on its start date."""
     src = SourceTables(spark, source_dir)
     history = merge_customer_snapshots(spark, src.read("raw_customers"), fresh_name("customers"))
     return sessions_with_versions(src.read("raw_sessions"), history, as_date("2026-01-31"))

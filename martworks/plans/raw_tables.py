@@ -24,6 +24,7 @@ def raw_key_problems(sources: SourceTables) -> DataFrame:
 
 
 def run_primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and repeated natural keys of the five raw tables."""
     return raw_key_problems(SourceTables(spark, source_dir))
 
 

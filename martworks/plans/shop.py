@@ -270,11 +270,13 @@ def run_shop_top_spenders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_shop_top_spenders_correlated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The top-spender report in its correlated-subquery form."""
     customers, orders, reviews, products = _shop(spark, source_dir)
     return top_spenders_correlated(customers, orders, reviews, products)
 
 
 def run_bucketed_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store orders and reviews bucketed by customer; return the stored orders."""
     _, orders, reviews, _ = _shop(spark, source_dir)
     ns = fresh_name("shop")
     stored = store_bucketed(orders, ns, "orders", "customer_id")
@@ -283,12 +285,14 @@ def run_bucketed_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_partitioned_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store products partitioned by category; read back one category."""
     _, _, _, products = _shop(spark, source_dir)
     stored = store_partitioned(products, fresh_name("shop"), "products", "category")
     return stored.where(F.col("category") == DEFAULT_CATEGORY).select("product_id", "product_name", "category")
 
 
 def run_hinted_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with their order totals, joined by sort-merge."""
     customers, orders, _, _ = _shop(spark, source_dir)
     return customer_totals(customers, orders, "sort-merge")
 
@@ -356,5 +360,6 @@ def run_gen_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_key_problems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and repeated ids of the four shop tables."""
     return shop_key_problems(*_shop(spark, source_dir))
 

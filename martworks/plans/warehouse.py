@@ -518,69 +518,86 @@ def run_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_stage_orders(spark, source_dir):
+    """Store the paid and delivered raw orders in a staging namespace."""
     return open_build(spark, source_dir).stage_orders()
 
 
 def run_stage_payments(spark, source_dir):
+    """Store the paid raw payments in a staging namespace."""
     return open_build(spark, source_dir).stage_payments()
 
 
 def run_stage_sessions(spark, source_dir):
+    """Store sessions that end after they start, with their length, in a staging namespace."""
     return open_build(spark, source_dir).stage_sessions()
 
 
 def run_stage_customers(spark, source_dir):
+    """Store raw customers under the dimension's column names in a staging namespace."""
     return open_build(spark, source_dir).stage_customers()
 
 
 def run_stage_products(spark, source_dir):
+    """Store the five product columns in a staging namespace."""
     return open_build(spark, source_dir).stage_products()
 
 
 def run_dim_product(spark, source_dir):
+    """Build and store the product dimension with dense keys in product id order."""
     return open_build(spark, source_dir).dim_product()
 
 
 def run_dim_location(spark, source_dir):
+    """Build and store the location dimension of distinct delivery addresses."""
     return open_build(spark, source_dir).dim_location()
 
 
 def run_dim_order(spark, source_dir):
+    """Build and store the order dimension with dense keys in order id order."""
     return open_build(spark, source_dir).dim_order()
 
 
 def run_dim_customer(spark, source_dir):
+    """Build and store the customer dimension: one open version per staged customer row."""
     return open_build(spark, source_dir).dim_customer()
 
 
 def run_dim_date(spark, source_dir):
+    """Build and store the gapless calendar of staged order dates."""
     return open_build(spark, source_dir).dim_date()
 
 
 def run_fact_sales(spark, source_dir):
+    """Build and store the sales fact with its five dimension keys."""
     return open_build(spark, source_dir).fact_sales()
 
 
 def run_fact_payments(spark, source_dir):
+    """Build and store the payment fact with order, customer and date keys."""
     return open_build(spark, source_dir).fact_payments()
 
 
 def run_fact_sessions(spark, source_dir):
+    """Build and store the session fact with customer and date keys."""
     return open_build(spark, source_dir).fact_sessions()
 
 
 def run_mart_daily_sales(spark, source_dir):
+    """Build and store the daily sales mart per date, product and location."""
     return open_build(spark, source_dir).mart_daily_sales()
 
 
 def run_mart_customer_year(spark, source_dir):
+    """Build and store the customer-year mart of orders, spend and sessions."""
     return open_build(spark, source_dir).mart_customer_year()
 
 
 def run_mart_daily_sales_approx(spark, source_dir):
+    """The daily sales mart with sketch-based distinct counts, over a freshly built sales fact."""
     return mart_daily_sales_approx(open_build(spark, source_dir).fact_sales())
 
 
 def run_browse_only_customers(spark, source_dir):
+    """Customer-years with sessions but no sales, over freshly built facts."""
     build = open_build(spark, source_dir)
     return browse_only_customers(build.fact_sales(), build.fact_sessions(), build.dim_date())

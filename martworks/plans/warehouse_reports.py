@@ -128,6 +128,7 @@ def approx_daily_users(raw_sessions: DataFrame, lg_config_k: int = 14) -> DataFr
 
 
 def run_orphan_key_report(spark, source_dir):
+    """NULL dimension keys per fact and key column, over freshly built facts."""
     build = open_build(spark, source_dir)
     return orphan_key_report(
         {"fact_sales": build.fact_sales(), "fact_payments": build.fact_payments(), "fact_sessions": build.fact_sessions()}
@@ -135,13 +136,16 @@ def run_orphan_key_report(spark, source_dir):
 
 
 def run_payment_reconciliation(spark, source_dir):
+    """Each staged order's amount next to the total of its paid payments."""
     src = SourceTables(spark, source_dir)
     return payment_reconciliation(stage_orders(src.read("raw_orders")), stage_payments(src.read("raw_payments")))
 
 
 def run_session_activity_daily(spark, source_dir):
+    """Daily web activity per device over staged sessions."""
     return session_activity_daily(stage_sessions(SourceTables(spark, source_dir).read("raw_sessions")))
 
 
 def run_approx_daily_users(spark, source_dir):
+    """Sessions and approximate distinct users per day."""
     return approx_daily_users(SourceTables(spark, source_dir).read("raw_sessions"))
