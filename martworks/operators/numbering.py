@@ -95,14 +95,16 @@ def dense_key_ordered(
 def dense_key_unordered(df: DataFrame, key_name: str) -> DataFrame:
     """Add ``key_name`` numbering the rows 1..n in any order; repeated rows get distinct keys.
 
-    Rows are numbered where they stand.  Input that arrives in fewer partitions
-    than the cluster runs tasks (an unsplittable file, say) is first spread
-    round-robin, so no numbering stage runs as a single task.
+    Rows are numbered where they stand.  When the checkpointed rows sit in fewer
+    partitions than the cluster runs tasks (an unsplittable file, say), they are
+    spread round-robin and checkpointed again, so no numbering stage runs as a
+    single task; large inputs are checkpointed once and never reshuffled.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
     fixed = df.checkpoint(eager=True)
+    parallelism = spark.sparkContext.defaultParallelism
+    # The partition count of a checkpoint is known without running anything.
+    if fixed.rdd.getNumPartitions() < parallelism:
+        fixed = fixed.repartition(parallelism).checkpoint(eager=True)
     return _number_fixed_partitions(fixed, key_name, df.columns)
