@@ -44,11 +44,6 @@ class SourceTables:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return self.read(name)
-
 
 @dataclass(frozen=True)
 class Layers:
