@@ -163,10 +163,14 @@ def _apply_latest_status(namespace: str, buckets: int) -> Callable[[DataFrame, i
         current = spark.table(table).join(F.broadcast(touched), "order_bucket", "left_semi")
         merged = latest_per_order(current.drop("order_bucket").unionByName(incoming.drop("order_bucket")))
         merged = merged.withColumn("order_bucket", bucket(buckets, "order_id").cast("int"))
-        # The merged rows are read from the table they replace, so fix them in a
-        # reliable checkpoint before overwriting the touched buckets.
-        fixed = merged.checkpoint(eager=True)
-        overwrite_partitions(fixed.select(*LATEST_STATUS_COLUMNS, "order_bucket"), table)
+        # The merged rows are read from the table they replace, so they are first
+        # written to a staging table (replaced by every batch, so its size stays
+        # that of one batch's buckets) and the touched buckets are overwritten from it.
+        staging = qualified(namespace, "order_latest_status_batch")
+        merged.select(*LATEST_STATUS_COLUMNS, "order_bucket").write.mode("overwrite").format("parquet").saveAsTable(
+            staging
+        )
+        overwrite_partitions(spark.table(staging), table)
 
     return apply
 
