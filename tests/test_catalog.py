@@ -48,6 +48,11 @@ def test_ordered_reports_are_sorted(spark):
     assert discounts == sorted(discounts, reverse=True)
     top = C.run_top_developers(spark, scale).collect()
     assert [r.games_count for r in top] == sorted((r.games_count for r in top), reverse=True)
+    prices = [r.avg_price for r in C.run_genre_avg_price(spark, scale).collect()]
+    assert prices == sorted(prices, reverse=True)
+    reviewed = C.run_most_reviewed_games(spark, scale).collect()
+    assert [r.review_count for r in reviewed] == sorted((r.review_count for r in reviewed), reverse=True)
+    assert len(reviewed) <= 20 and len(top) <= 20
 
 
 def _doc(appid, success, developers, genres, is_free=True, name="G"):
