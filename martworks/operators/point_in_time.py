@@ -9,7 +9,8 @@ The range test stays inside the join condition: as a later filter it would drop
 the misses.  Spark plans it as an equi-join on the key with a residual
 condition, so it shuffles on the key (or broadcasts a dimension Spark has
 measured as small) and never compares all pairs.  A hot key on the fact side is
-split by adaptive execution's skew handling.
+split by adaptive execution's skew handling; facts with a NULL key, which can
+never match, bypass the join instead of piling into one shuffle partition.
 """
 
 from __future__ import annotations
@@ -38,9 +39,20 @@ def point_in_time_join(
     clash with fact columns.
     """
     v = versions
-    condition = (
+    if how != "left":
+        return facts.join(v, _condition(facts, v, fact_key, version_key, fact_date, valid_from, valid_to, as_of), how)
+    # Facts without a key can never match; they skip the shuffle (where they would
+    # all land in one partition) and get NULL version columns directly.
+    known = facts.where(facts[fact_key].isNotNull())
+    unknown = facts.where(facts[fact_key].isNull())
+    joined = known.join(v, _condition(known, v, fact_key, version_key, fact_date, valid_from, valid_to, as_of), "left")
+    missing = unknown.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in v.schema.fields])
+    return joined.unionByName(missing)
+
+
+def _condition(facts, v, fact_key, version_key, fact_date, valid_from, valid_to, as_of):
+    return (
         (facts[fact_key] == v[version_key])
         & (fact_date >= v[valid_from])
         & (fact_date <= F.coalesce(v[valid_to], F.lit(as_of)))
     )
-    return facts.join(v, condition, how)

@@ -222,8 +222,9 @@ def fact_sales(
         "order_id", "user_id", "product_id", "address_hash", "quantity", "item_price",
         "discount_amount", utc_date("order_timestamp").alias("__day"),
     )
-    s = _lookup(s, d_order, "order_id", "order_id_NK", "order_key", "order_key_FK")
+    # The customer lookup goes first: its NULL-user split then only re-reads the scan.
     s = _lookup_customer(s, d_customer, "user_id", "__day", as_of)
+    s = _lookup(s, d_order, "order_id", "order_id_NK", "order_key", "order_key_FK")
     s = _lookup(s, d_product, "product_id", "product_id_NK", "product_key", "product_key_FK")
     s = _lookup(s, d_date, "__day", "full_date", "date_key", "date_key_FK")
     s = _lookup(s, d_location, "address_hash", "address_hash_NK", "location_key", "location_key_FK")
@@ -250,8 +251,8 @@ def fact_payments(
         "order_id", "user_id", "payment_amount", "discount_amount", "payment_method",
         utc_date("payment_ts").alias("__day"),
     )
-    p = _lookup(p, d_order, "order_id", "order_id_NK", "order_key", "order_key_FK")
     p = _lookup_customer(p, d_customer, "user_id", "__day", as_of)
+    p = _lookup(p, d_order, "order_id", "order_id_NK", "order_key", "order_key_FK")
     p = _lookup(p, d_date, "__day", "full_date", "date_key", "date_key_FK")
     return p.select(
         "order_key_FK", "customer_key_FK", "date_key_FK",
