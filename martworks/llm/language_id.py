@@ -40,9 +40,10 @@ class LanguageModel:
 
 def codewords(languages: int) -> np.ndarray:
     """All ways to split up to five languages in two; for more, 48 drawn splits."""
+    if languages < 2:
+        return np.ones((languages, 1), np.int8)
     if languages <= 5:
-        splits = [s for s in product((1, -1), repeat=languages) if s[0] == 1 and -1 in s]
-        return np.array(splits or [(1,) * languages], np.int8).reshape(-1, languages).T
+        return np.array([s for s in product((1, -1), repeat=languages) if s[0] == 1 and -1 in s], np.int8).T
     draws = mixed(np.arange(1, languages + 1, dtype=np.uint64))
     return np.where((draws[:, None] >> np.arange(8, 56, dtype=np.uint64)) & np.uint64(1), 1, -1).astype(np.int8)
 
