@@ -92,19 +92,13 @@ def dense_key_ordered(
     return _number_fixed_partitions(fixed, key_name, columns)
 
 
-def dense_key_unordered(df: DataFrame, key_name: str) -> DataFrame:
+def dense_key_unordered(df: DataFrame, key_name: str, *, spread: int | None = None) -> DataFrame:
     """Add ``key_name`` numbering the rows 1..n in any order; repeated rows get distinct keys.
 
-    Rows are numbered where they stand.  When the checkpointed rows sit in fewer
-    partitions than the cluster runs tasks (an unsplittable file, say), they are
-    spread round-robin and checkpointed again, so no numbering stage runs as a
-    single task; large inputs are checkpointed once and never reshuffled.
+    Rows are numbered where they stand.  ``spread`` deals them out over so many
+    partitions first, for input that sits in too few (an unsplittable file, say).
     """
     spark = df.sparkSession
     shared_dir(spark)
-    fixed = df.checkpoint(eager=True)
-    parallelism = spark.sparkContext.defaultParallelism
-    # The partition count of a checkpoint is known without running anything.
-    if fixed.rdd.getNumPartitions() < parallelism:
-        fixed = fixed.repartition(parallelism).checkpoint(eager=True)
+    fixed = (df.repartition(spread) if spread else df).checkpoint(eager=True)
     return _number_fixed_partitions(fixed, key_name, df.columns)

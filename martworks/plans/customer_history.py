@@ -107,13 +107,13 @@ def merge_customer_snapshots(
         empty_history.write.format("parquet").partitionBy(_BUCKET).saveAsTable(hist_name)
     stored = spark.table(snap_name)
     cols = SNAPSHOT_COLUMNS + [_BUCKET]
-    known = stored.select(*cols)
-    new_rows = incoming.join(known, [incoming[c].eqNullSafe(known[c]) for c in cols], "left_anti")
-    new_rows.select(*cols).write.insertInto(snap_name)
     touched = incoming.select(_BUCKET).distinct()
+    known = stored.select(*cols).join(F.broadcast(touched), _BUCKET, "left_semi").select(*cols)
+    new_rows = incoming.join(known, [incoming[c].eqNullSafe(known[c]) for c in cols], "left_anti")
+    new_rows.select(*cols).hint("rebalance", F.col(_BUCKET)).write.insertInto(snap_name)
     affected = spark.table(snap_name).join(F.broadcast(touched), _BUCKET)
     rebuilt = customer_versions(affected).withColumn(_BUCKET, bucket(buckets, "user_id").cast("int"))
-    overwrite_partitions(rebuilt.select(*HISTORY_COLUMNS, _BUCKET), hist_name)
+    overwrite_partitions(rebuilt.select(*HISTORY_COLUMNS, _BUCKET).hint("rebalance", F.col(_BUCKET)), hist_name)
     return spark.table(hist_name).select(*HISTORY_COLUMNS)
 
 

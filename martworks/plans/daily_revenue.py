@@ -35,14 +35,10 @@ def daily_revenue(staged: DataFrame) -> DataFrame:
 def rows_of_touched_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows whose order date occurs in ``batch``.
 
-    An equi-join on the partition column lets Spark prune the scan to the touched
-    dates at run time; a NULL date (its own partition) is read only when present.
+    The join takes a NULL date for a date like any other.
     """
-    touched = batch.select("order_date").distinct()
-    affected = stored.join(F.broadcast(touched.where(F.col("order_date").isNotNull())), "order_date", "left_semi")
-    if touched.where(F.col("order_date").isNull()).limit(1).count():
-        affected = affected.unionByName(stored.where(F.col("order_date").isNull()))
-    return affected
+    touched = batch.select(F.col("order_date").alias("touched_date")).distinct()
+    return stored.join(F.broadcast(touched), F.col("order_date").eqNullSafe(F.col("touched_date")), "left_semi")
 
 
 def refresh_daily_revenue(spark: SparkSession, raw_batch: DataFrame, namespace: str) -> DataFrame:
@@ -56,8 +52,8 @@ def refresh_daily_revenue(spark: SparkSession, raw_batch: DataFrame, namespace:
         daily_revenue(staged.limit(0)).select(*DAILY_COLUMNS[1:], "order_date").write.format(
             "parquet"
         ).partitionBy("order_date").saveAsTable(daily_name)
-    staged.write.insertInto(staged_name)
+    staged.hint("rebalance", F.col("order_date")).write.insertInto(staged_name)
     affected = rows_of_touched_dates(spark.table(staged_name), staged)
     rebuilt = daily_revenue(affected)
-    overwrite_partitions(rebuilt.select(*DAILY_COLUMNS[1:], "order_date"), daily_name)
+    overwrite_partitions(rebuilt.select(*DAILY_COLUMNS[1:], "order_date").hint("rebalance", F.col("order_date")), daily_name)
     return spark.table(daily_name).select(*DAILY_COLUMNS)

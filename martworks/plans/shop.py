@@ -141,7 +141,9 @@ def store_bucketed(df: DataFrame, namespace: str, table: str, key: str, buckets:
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_namespace(spark, namespace)
     name = qualified(namespace, table)
-    df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    # One writing task a bucket, or a few for a hot key, instead of a file from every task.
+    gathered = df.hint("rebalance", F.col(key))
+    gathered.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return spark.table(name)
 
 
@@ -150,7 +152,7 @@ def store_partitioned(df: DataFrame, namespace: str, table: str, column: str) ->
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     name = qualified(namespace, table)
-    df.write.mode("overwrite").format("parquet").partitionBy(column).saveAsTable(name)
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").format("parquet").partitionBy(column).saveAsTable(name)
     return spark.table(name)
 
 
@@ -168,14 +170,17 @@ def customer_totals(
 
     The strategy (``broadcast``, ``sort-merge`` or ``shuffle-hash``) only steers
     the physical join; the rows are the same for each.  Broadcasting puts all
-    per-customer totals in every executor's memory, so it is used only when an
-    estimate of the number of ordering customers (HyperLogLog, one small job) is
-    within ``max_broadcast_rows``; beyond that the join falls back to sort-merge.
+    per-customer totals in every executor's memory, so it is refused with a
+    ``ValueError`` when an estimate of the number of ordering customers (HyperLogLog,
+    one small job) is above ``max_broadcast_rows``.
     """
     if strategy == "broadcast":
         estimate = orders.agg(F.approx_count_distinct("customer_id", 0.05)).first()[0]
         if estimate > max_broadcast_rows:
-            strategy = "sort-merge"
+            others = ", ".join(s for s in JOIN_HINTS if s != strategy)
+            raise ValueError(
+                f"about {estimate} customer totals are too many to broadcast (limit {max_broadcast_rows}); use {others}"
+            )
     hint = JOIN_HINTS[strategy]
     totals = orders.groupBy("customer_id").agg(F.sum("total_amount").cast(SPENT).alias("total_spent"))
     return customers.select("customer_id").join(totals.hint(hint), "customer_id", "left")

@@ -8,24 +8,6 @@ from __future__ import annotations
 
 from martworks.functions.draws import duckdb_uniform
 
-SHOP_TOP_SPENDERS_SQL = """
-WITH spent AS (
-  SELECT customer_id, sum(total_amount) AS total_spent FROM shop_orders GROUP BY customer_id),
-angry AS (
-  SELECT r.customer_id, count(*) AS n
-  FROM shop_reviews r JOIN shop_products p ON r.product_id = p.product_id
-  WHERE r.rating = 1 AND p.category = 'Електроніка'
-  GROUP BY r.customer_id)
-SELECT c.customer_name, c.region, CAST(s.total_spent AS DECIMAL(20,2)) AS total_spent,
-       CAST(coalesce(a.n, 0) AS BIGINT) AS angry_reviews_count
-FROM shop_customers c
-LEFT JOIN spent s ON s.customer_id = c.customer_id
-LEFT JOIN angry a ON a.customer_id = c.customer_id
-WHERE c.region = 'Центр'
-ORDER BY total_spent DESC NULLS LAST, customer_name ASC NULLS LAST, angry_reviews_count ASC NULLS LAST
-LIMIT 10
-"""
-
 HINTED_JOIN_SQL = """
 SELECT c.customer_id, CAST(t.s AS DECIMAL(20,2)) AS total_spent
 FROM shop_customers c

@@ -109,7 +109,7 @@ def join_semi(spark, source_dir):
     """Sessions of users who placed an order; NULL users never match."""
     s = _t(spark, source_dir, "raw_sessions")
     o = _t(spark, source_dir, "raw_orders")
-    return s.join(o.select("user_id"), "user_id", "left_semi").select("session_id", "user_id")
+    return s.join(o.select("user_id").distinct(), "user_id", "left_semi").select("session_id", "user_id")
 
 
 def agg_min_max(spark, source_dir):
@@ -163,11 +163,15 @@ def math_mod_abs(spark, source_dir):
 def math_floor_round(spark, source_dir):
     """Reviewer playtime in whole hours, rounded down and to nearest (halves away from zero)."""
     r = _t(spark, source_dir, "review_docs")
-    reviews = r.where(F.col("review_data.success") == 1).select("appid", F.explode("review_data.reviews").alias("x"))
-    hours = F.col("x.author.playtime_forever") / F.lit(60.0)
+    # Lists of the two fields, zipped, so that the scan leaves the review texts alone.
+    fields = F.arrays_zip(
+        F.col("review_data.reviews.recommendationid").alias("id"), F.col("review_data.reviews.author.playtime_forever").alias("minutes")
+    )
+    reviews = r.where(F.col("review_data.success") == 1).select("appid", F.explode(fields).alias("x"))
+    hours = F.col("x.minutes") / F.lit(60.0)
     return reviews.select(
         "appid",
-        F.col("x.recommendationid").alias("review_id"),
+        F.col("x.id").alias("review_id"),
         F.floor(hours).alias("hours_floor"),
         F.round(hours).cast("bigint").alias("hours_round"),
     )
@@ -191,7 +195,7 @@ def timestamp_shift(spark, source_dir):
     return p.select(
         "payment_id",
         F.timestamp_add("HOUR", F.lit(2), F.col("payment_ts")).alias("plus_two_hours"),
-        F.timestamp_add("DAY", F.lit(-1), F.col("payment_ts")).alias("minus_one_day"),
+        F.timestamp_add("HOUR", F.lit(-24), F.col("payment_ts")).alias("minus_one_day"),
     )
 
 

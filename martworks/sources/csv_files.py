@@ -7,19 +7,18 @@ options below write standard CSV (quotes doubled, outer spaces kept, values
 with separators or line breaks quoted, NULL as an empty field and the empty
 string as ``""``) and read it back distinguishing NULL from the empty string.
 
-The reader maps a quoted empty field to a private marker and then back to the
-empty string, so the one text that does not survive is a value consisting of a
-single NUL character.
+The reader maps a quoted empty field to a marker drawn anew for each read and then
+back to the empty string.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EMPTY_MARK = "\u0000"
-
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -39,12 +38,13 @@ def write_csv(df: DataFrame, path: str, *, delimiter: str = ",", mode: str = "er
 
 def read_csv(spark: SparkSession, path: str, schema_ddl: str, *, delimiter: str = ",") -> DataFrame:
     """Read a folder written by :func:`write_csv` back with its schema."""
+    empty_mark = uuid.uuid4().hex
     raw = (
         spark.read.options(**_COMMON)
         .option("sep", delimiter)
         .option("multiLine", "true")
         .option("nullValue", "")
-        .option("emptyValue", _EMPTY_MARK)
+        .option("emptyValue", empty_mark)
         .option("mode", "FAILFAST")
         .schema(schema_ddl)
         .csv(path)
@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema_ddl: str, *, delimiter: str
     cols = []
     for f in raw.schema.fields:
         if isinstance(f.dataType, T.StringType):
-            c = F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            c = F.when(F.col(f.name) == empty_mark, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         else:
             c = F.col(f.name)
         cols.append(c)

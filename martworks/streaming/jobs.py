@@ -123,12 +123,13 @@ def _apply_daily_activity(namespace: str) -> Callable[[DataFrame, int], None]:
             ).saveAsTable(daily)
         # A replayed batch appends its rows again; the daily figures count whole
         # rows once, so the rewrite below gives the same result.
-        rows.write.insertInto(store)
+        rows.hint("rebalance", F.col("activity_date")).write.insertInto(store)
         touched = rows.select("activity_date").distinct()
         stored = spark.table(store)
         affected = stored.join(F.broadcast(touched), "activity_date", "left_semi").drop("activity_date")
         rebuilt = session_activity_daily(affected)
-        overwrite_partitions(rebuilt.select(*DAILY_ACTIVITY_COLUMNS[1:], "activity_date"), daily)
+        current = rebuilt.select(*DAILY_ACTIVITY_COLUMNS[1:], "activity_date")
+        overwrite_partitions(current.hint("rebalance", F.col("activity_date")), daily)
 
     return apply
 
@@ -170,7 +171,7 @@ def _apply_latest_status(namespace: str, buckets: int) -> Callable[[DataFrame, i
         merged.select(*LATEST_STATUS_COLUMNS, "order_bucket").write.mode("overwrite").format("parquet").saveAsTable(
             staging
         )
-        overwrite_partitions(spark.table(staging), table)
+        overwrite_partitions(spark.table(staging).hint("rebalance", F.col("order_bucket")), table)
 
     return apply
 

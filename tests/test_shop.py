@@ -14,6 +14,7 @@ from martworks.plans import shop_sql as S
 from martworks.session import fresh_name
 from martworks.sources.schemas import SHOP_CUSTOMERS, SHOP_ORDERS, SHOP_PRODUCTS, SHOP_REVIEWS
 from martworks.sources.tables import SourceTables, create_table, qualified, store_if_absent
+from tests import expected_rows
 from tests.conftest import assert_matches_sql, normalized_rows, source_dir
 
 
@@ -22,10 +23,12 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_report_matches_sql_in_both_forms(spark, scale):
+def test_report_matches_plain_python_in_both_forms(spark, scale):
     folder = source_dir(scale)
-    assert_matches_sql(shop.run_shop_top_spenders(spark, folder), S.SHOP_TOP_SPENDERS_SQL, folder)
-    assert_matches_sql(shop.run_shop_top_spenders_correlated(spark, folder), S.SHOP_TOP_SPENDERS_SQL, folder)
+    tables = [SourceTables(spark, folder).read(f"shop_{t}").collect() for t in ("customers", "orders", "reviews", "products")]
+    expected = normalized_rows(expected_rows.top_spenders(*tables, shop.DEFAULT_REGION, shop.DEFAULT_CATEGORY))
+    assert normalized_rows(shop.run_shop_top_spenders(spark, folder).collect()) == expected
+    assert normalized_rows(shop.run_shop_top_spenders_correlated(spark, folder).collect()) == expected
 
 
 def test_hand_worked_report(spark):
@@ -78,12 +81,16 @@ def test_hinted_join_strategy_visible_and_same_rows(spark, strategy, marker):
     assert rows == normalized_rows(shop.customer_totals(customers, orders, "sort-merge").collect())
 
 
-def test_broadcast_falls_back_above_the_size_limit(spark):
+def test_oversized_broadcast_is_refused(spark):
     customers, orders, _, _ = shop._shop(spark, source_dir("sf0.01"))
-    df = shop.customer_totals(customers, orders, "broadcast", max_broadcast_rows=10)
-    rows = normalized_rows(df.collect())
-    assert "SortMergeJoin" in _plan(df)
-    assert rows == normalized_rows(shop.customer_totals(customers, orders, "sort-merge").collect())
+    with pytest.raises(ValueError, match="too many to broadcast.*sort-merge, shuffle-hash"):
+        shop.customer_totals(customers, orders, "broadcast", max_broadcast_rows=10)
+
+
+def test_layouts_write_few_files(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id", "id % 16 AS k").repartition(16)
+    for store, most in ((lambda: shop.store_bucketed(rows, "few_files", "by_bucket", "k", 8), 16), (lambda: shop.store_partitioned(rows, "few_files", "by_value", "k"), 32)):
+        assert len(store().inputFiles()) <= most
 
 
 def test_key_problems_reports_nulls_and_repeats(spark):

@@ -7,12 +7,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from martworks.plans import catalog_sql, warehouse_reports_sql, warehouse_sql
+from martworks.plans import warehouse_reports_sql, warehouse_sql
 from martworks.session import fresh_name, shared_dir
 from martworks.sources.schemas import FLAT_REVIEWS, RAW_PAYMENTS
 from martworks.sources.tables import SourceTables
 from martworks.streaming import jobs
-from tests.conftest import assert_matches_sql, source_dir
+from tests import expected_rows
+from tests.conftest import normalized_rows, assert_matches_sql, source_dir
 
 SCALE = "odd"
 
@@ -68,7 +69,9 @@ def test_flatten_reviews_stream(spark):
     sink, ckpt = _folder(spark, "sink"), _folder(spark, "ckpt")
     _run_with_restart(spark, "review_docs",
                       lambda f: jobs.stream_flatten_reviews(spark, f, sink, ckpt, max_files_per_trigger=1))
-    assert_matches_sql(jobs.read_sink(spark, sink, FLAT_REVIEWS), catalog_sql.FLATTEN_REVIEWS_SQL, source_dir(SCALE))
+    documents = spark.read.parquet(f"{source_dir(SCALE)}/review_docs.parquet").collect()
+    got = normalized_rows(jobs.read_sink(spark, sink, FLAT_REVIEWS).collect())
+    assert got == normalized_rows(expected_rows.flat_reviews(documents))
 
 
 def test_session_activity_stream(spark):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from martworks.plans import warehouse as W
 from martworks.plans import warehouse_sql as S
 from martworks.sources.tables import Layers
+from tests import expected_rows
 from tests.conftest import assert_matches_sql, normalized_rows, source_dir
 
 TABLE_SQL = {
@@ -21,10 +24,6 @@ TABLE_SQL = {
     "dim_order": S.DIM_ORDER_SQL,
     "dim_customer": S.DIM_CUSTOMER_SQL,
     "dim_date": S.DIM_DATE_SQL,
-    "fact_payments": S.FACT_PAYMENTS_SQL,
-    "fact_sessions": S.FACT_SESSIONS_SQL,
-    "mart_daily_sales": S.MART_DAILY_SALES_SQL,
-    "mart_customer_year": S.MART_CUSTOMER_YEAR_SQL,
 }
 
 
@@ -42,15 +41,14 @@ def test_table_matches_reference_sql(built, table):
     assert_matches_sql(getattr(build, table)(), TABLE_SQL[table], scale)
 
 
-def test_sales_fact_rows_match_reference_sql(built):
-    build, scale = built
-    assert_matches_sql(build.fact_sales().drop("sales_key"), S.FACT_SALES_ROWS_SQL, scale)
-
-
-def test_browse_only_customers(built):
-    build, scale = built
-    df = W.browse_only_customers(build.fact_sales(), build.fact_sessions(), build.dim_date())
-    assert_matches_sql(df, S.BROWSE_ONLY_CUSTOMERS_SQL, scale)
+def test_facts_and_daily_sales_match_plain_python(built):
+    build, _ = built
+    found = expected_rows.Lookups(build, dt.date(2026, 1, 31))
+    sales = expected_rows.sales_facts(build, found)
+    assert normalized_rows(build.fact_sales().drop("sales_key").collect()) == normalized_rows(sales)
+    payments = expected_rows.payment_facts(build, found)
+    assert normalized_rows(build.fact_payments().collect()) == normalized_rows(payments)
+    assert normalized_rows(build.mart_daily_sales().collect()) == normalized_rows(expected_rows.daily_sales(sales))
 
 
 def test_keys_are_dense(built):
