@@ -3,33 +3,11 @@
 from __future__ import annotations
 
 from martworks.plans.warehouse_sql import (
-    FACT_PAYMENTS_SQL,
-    FACT_SALES_ROWS_SQL,
-    FACT_SESSIONS_SQL,
     STAGE_ORDERS_SQL,
     STAGE_PAYMENTS_SQL,
     STAGE_SESSIONS_SQL,
 )
 
-
-def _null_counts(fact_sql: str, fact_name: str, keys: list[str]) -> str:
-    parts = []
-    for k in keys:
-        parts.append(f"""
-SELECT '{fact_name}' AS fact_name, '{k}' AS key_column, count(*) AS total_rows,
-       count(*) FILTER (WHERE {k} IS NULL) AS null_rows,
-       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE {k} IS NULL) AS DOUBLE) / count(*) END AS null_share
-FROM ({fact_sql}) f""")
-    return " UNION ALL ".join(parts)
-
-
-ORPHAN_KEY_REPORT_SQL = " UNION ALL ".join([
-    _null_counts(FACT_SALES_ROWS_SQL, "fact_sales",
-                 ["order_key_FK", "customer_key_FK", "product_key_FK", "date_key_FK", "location_key_FK"]),
-    _null_counts(FACT_PAYMENTS_SQL, "fact_payments", ["order_key_FK", "customer_key_FK", "date_key_FK"]),
-    _null_counts(FACT_SESSIONS_SQL, "fact_sessions", ["customer_key_FK", "date_key_FK"]),
-])
-
 PAYMENT_RECONCILIATION_SQL = f"""
 WITH o AS (
   SELECT order_id,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martworks.plans import warehouse as W
 from martworks.plans import warehouse_sql as S
+from martworks.plans.warehouse_reports import orphan_key_report
 from martworks.sources.tables import Layers
 from tests import expected_rows
 from tests.conftest import assert_matches_sql, normalized_rows, source_dir
@@ -51,6 +52,15 @@ def test_facts_and_daily_sales_match_plain_python(built):
     assert normalized_rows(build.mart_daily_sales().collect()) == normalized_rows(expected_rows.daily_sales(sales))
 
 
+def test_orphan_keys_are_counted(built):
+    build, _ = built
+    facts = {"fact_sales": build.fact_sales(), "fact_sessions": build.fact_sessions()}
+    for row in orphan_key_report(facts).collect():
+        keys = [r[0] for r in facts[row.fact_name].select(row.key_column).collect()]
+        assert (row.total_rows, row.null_rows) == (len(keys), keys.count(None))
+        assert row.null_share == pytest.approx(keys.count(None) / len(keys))
+
+
 def test_keys_are_dense(built):
     build, _ = built
     for table, key in [
