@@ -137,7 +137,9 @@ def test_order_and_session_generators_follow_their_rules(spark):
 
 def test_unordered_keys_spread_a_single_partition_input(spark):
     payments = SourceTables(spark, source_dir("sf0.01")).read("raw_payments").coalesce(1)
-    keyed = dense_key_unordered(payments, "row_key")
+    keyed = dense_key_unordered(payments, "row_key", spread=6)
     parts = keyed.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert len(parts) > 1
-    assert max(r["count"] for r in parts) < payments.count()
+    assert len(parts) == 6
+    n = payments.count()
+    assert max(r["count"] for r in parts) < n / 3
+    assert keyed.agg(F.min("row_key"), F.max("row_key"), F.countDistinct("row_key")).first() == (1, n, n)
