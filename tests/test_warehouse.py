@@ -54,7 +54,7 @@ def test_facts_and_daily_sales_match_plain_python(built):
 
 def test_orphan_keys_are_counted(built):
     build, _ = built
-    facts = {"fact_sales": build.fact_sales(), "fact_sessions": build.fact_sessions()}
+    facts = {"fact_sales": build.fact_sales(), "fact_payments": build.fact_payments(), "fact_sessions": build.fact_sessions()}
     for row in orphan_key_report(facts).collect():
         keys = [r[0] for r in facts[row.fact_name].select(row.key_column).collect()]
         assert (row.total_rows, row.null_rows) == (len(keys), keys.count(None))
