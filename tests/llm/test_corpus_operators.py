@@ -63,6 +63,16 @@ def test_repeated_lines(spark, no_docs):
     assert fuzzy_lines.without_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_without_spaces_are_read_to_their_end(spark):
+    draw = random.Random(8)
+    ends = ["".join(draw.choice("abcdefghij") for _ in range(60)) for _ in range(6)]
+    # Made-up addresses and unspaced lines; each kind shares its first 12 characters.
+    rows = [(k, ("https://example." if k % 2 else "文字文字文字文字文字文字") + end) for k, end in enumerate(ends)]
+    near = rows[3][1] + "k"
+    cut = fuzzy_lines.without_repeated_lines(spark.createDataFrame([*rows, (9, near)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == dict(rows) | {9: ""}
+
+
 def test_benchmark_hits(spark, docs, no_docs):
     item, short = prose(9, 14), ["rare", "pair"]
     tests = spark.createDataFrame([(1, " ".join(item)), (2, "Rare, PAIR!"), (3, None), (4, "")], "item_id long, text string")
