@@ -73,6 +73,19 @@ def test_lines_without_spaces_are_read_to_their_end(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == dict(rows) | {9: ""}
 
 
+def test_near_lines_of_one_template_are_all_found(spark):
+    frame, rows = prose(20, 45), []
+    for k in range(1200):
+        own = prose(3000 + k, 10)
+        rows.append((k, " ".join([*frame, *own])))
+        if k % 12 == 0:  # a near copy: one own word is another
+            rows.append((10_000 + k, " ".join([*frame, *own[:5], "zzz", *own[6:]])))
+    # Lines of the template are 0.68 alike, the planted pairs about 0.9.
+    gone = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {r.id for r in gone}
+    assert found <= {k for k, _ in rows if k >= 10_000} and len(found) >= 99
+
+
 def test_benchmark_hits(spark, docs, no_docs):
     item, short = prose(9, 14), ["rare", "pair"]
     tests = spark.createDataFrame([(1, " ".join(item)), (2, "Rare, PAIR!"), (3, None), (4, "")], "item_id long, text string")
