@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,8 @@ def _dealt(parts: int, owner: np.ndarray, block: int, *columns: np.ndarray) -> I
 
 def _bigrams(parts: int):
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        task = TaskContext.get().partitionId()
+        for place, batch in enumerate(blocks(batches)):
             words = hash_words(batch.column("text"))
             ends = words.offsets[1:] + np.arange(batch.num_rows)
             # 48 bits tell words apart and travel lighter than 64.
@@ -85,8 +87,8 @@ def _bigrams(parts: int):
             with pa.ipc.new_stream(sink, ids.schema) as stream:
                 stream.write_batch(ids)
             listed = sink.getvalue().to_pybytes()
-            # Depends on the rows alone, so a repeated task gives its block the same number.
-            block = zlib.crc32(listed) << 31 | zlib.crc32(after.tobytes()) >> 1
+            # A repeated task gives its block the same number; equal rows elsewhere get another.
+            block = zlib.crc32(listed, zlib.crc32(b"%d %d" % (task, place))) << 31 | zlib.crc32(after.tobytes()) >> 1
             yield _rows([(IDS, block, listed)])
             yield from _dealt(parts, before, block, before, after, row * np.uint32(2) + trained[row])
 

@@ -205,3 +205,10 @@ def test_scores_favour_what_was_learned(spark, docs, no_docs):
     assert got[1].n_known == got[1].n_tokens - 1  # all but the changed word
     assert got[1].score > got[1].base_score
     assert ngram_scores.score_texts(no_docs, "true").count() == 0
+
+
+def test_equal_blocks_are_scored_apart(spark):
+    # Over 4 MiB of text, so each row is a block.
+    rows = spark.range(0, 3, 1, 2).selectExpr("7L AS doc_id", "repeat('word ', 900000) AS text")
+    got = ngram_scores.score_texts(rows, "true").collect()
+    assert [r.n_tokens for r in got] == [900_001] * 3
