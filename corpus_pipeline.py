@@ -21,36 +21,50 @@ from martworks.llm.text_quality import quality_report
 from martworks.session import fresh_state_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, made of id and text, so rows that share an id or have none are judged apart.
+
+    Only rows that repeat both have equal keys.  The key depends on the row alone, so
+    repeated tasks agree on it, and it sorts by id first.
+    """
+    return docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is among those marked ``kept``."""
-    return docs.join(kept.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The documents whose key is among those marked ``kept``."""
+    return docs.join(kept.where("kept").select("row_key").distinct(), "row_key", "left_semi").drop("row_key")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _only(docs, quality_report(docs))
+    docs = _keyed(docs)
+    return _only(docs, quality_report(docs, id_col="row_key"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that repeat across documents, and drop documents that had nothing else."""
-    cut = without_repeated_lines(docs)
+    """Cut lines that repeat across documents, and drop documents that had nothing else.
+
+    Rows that repeat id and text lose the same lines; the next stage keeps one of them.
+    """
+    cut = without_repeated_lines(_keyed(docs), id_col="row_key")
     left = (F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")
     return cut.where(left).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicate_groups(docs))
+    """Keep one document of each group of near duplicates, and one of rows that repeat id and text."""
+    docs = _keyed(docs)
+    return _only(docs.dropDuplicates(["row_key"]), near_duplicate_groups(docs, id_col="row_key"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return without_benchmark_items(docs, read_table(spark, folder, "benchmark")).select(docs.columns)
+    return without_benchmark_items(_keyed(docs), read_table(spark, folder, "benchmark"), id_col="row_key").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their share of the words."""
-    return mixed_documents(docs)
+    return mixed_documents(_keyed(docs), id_col="row_key").drop("row_key")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
