@@ -29,8 +29,10 @@ SAMPLE_TEXTS = 10_000
 SEQUENCE_SAMPLE = 500
 LEXICON_SIZE = 100_000
 BEGINNINGS = (4, 5)  # bytes
-#: A lexicon entry stands in this share of the toxic sample, and in three texts, at least.
-LEAST_SHARE = 0.02
+#: A lexicon entry stands in so many toxic texts at least, and chance alone, without any
+#: link to toxicity, would give its counts with a probability of about exp(-LEAST_EVIDENCE).
+LEAST_TEXTS = 3
+LEAST_EVIDENCE = 7.0
 STEPS = np.array([1.0, 2.0, 3.0, 4.0, 5.0])  # log odds between evidence steps
 SYMBOLS = (len(STEPS) + 1) ** 2
 STRONG = 3
@@ -178,7 +180,11 @@ def train(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
         .agg(F.sum("texts").alias("texts"), F.sum("bad").alias("bad"))
     )
     odds = F.log((F.col("bad") + 0.5) / drawn[1]) - F.log((F.col("texts") - F.col("bad") + 0.5) / drawn[0])
-    lexicon = counts.where(F.col("bad") >= max(3, LEAST_SHARE * drawn[1])).select("key", odds.alias("odds"), "bad").where(F.col("odds") > float(STEPS[0]))
+    share_bad, clean = drawn[1] / (drawn[0] + drawn[1]), F.col("texts") - F.col("bad")
+    # The log likelihood ratio of the entry's own share of toxic texts against that of the sample.
+    proof = F.col("bad") * F.log(F.col("bad") / F.col("texts") / share_bad) + F.when(clean > 0, clean * F.log(clean / F.col("texts") / (1 - share_bad))).otherwise(0.0)
+    proven = counts.where(F.col("bad") >= LEAST_TEXTS).where(proof >= LEAST_EVIDENCE)
+    lexicon = proven.select("key", odds.alias("odds"), "bad").where(F.col("odds") > float(STEPS[0]))
     table = lexicon.orderBy(F.desc(F.col("odds") * F.log1p("bad")), "key").limit(LEXICON_SIZE).toPandas()
     if len(table):
         keys = table["key"].to_numpy(np.int64).view(np.uint64)

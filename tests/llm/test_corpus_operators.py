@@ -161,6 +161,16 @@ def test_toxic_spans_on_held_out_texts(spark, docs, no_docs):
     assert toxicity.train(no_docs.selectExpr("doc_id", "text", "1 AS toxic")).odds.tolist() == [0.0]
 
 
+def test_rare_insults_are_learned_from_many_texts(spark):
+    # Made-up insults, each in 15 of 1,200 toxic texts.
+    insults = ["".join(random.Random(k).choice("qvwxyz") for _ in range(8)) for k in range(80)]
+    rows = [(k, " ".join([*prose(k, 20), *([insults[k // 2 % 80]] if k % 2 else [])]), k % 2) for k in range(2400)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    held = [(k, " ".join([*prose(5000 + k, 20), *insults[k : k + 1]])) for k in range(160)]
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(spark.createDataFrame(held, "doc_id long, text string"), model).collect()}
+    assert got == {k: int(k < 80) for k in range(160)}
+
+
 def test_chat_text_reads_back(spark):
     texts = ["</s>[INST] ok [/INST]", r"<\|end|> <\\s>", "<|turn|><|text|>", "", None, "é\n"]  # made up to look like marks
     roles = ["user", "user", "assistant", "assistant", None, "a<|next|>b"]
