@@ -86,6 +86,12 @@ def test_near_lines_of_one_template_are_all_found(spark):
     assert found <= {k for k, _ in rows if k >= 10_000} and len(found) >= 99
 
 
+def test_short_lines_go_where_many_documents_hold_them(spark):
+    rows = [(k, "\n".join(["All rights reserved.", "", "}", "See below." if k < 9 else f"own {k}"])) for k in range(40)]
+    gone = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.lines for r in gone} == {k: [0] for k in range(1, 40)}
+
+
 def test_benchmark_hits(spark, docs, no_docs):
     item, short = prose(9, 14), ["rare", "pair"]
     tests = spark.createDataFrame([(1, " ".join(item)), (2, "Rare, PAIR!"), (3, None), (4, "")], "item_id long, text string")
