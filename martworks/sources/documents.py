@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BROKEN = "__broken"
+
 
 def read_json_records(
     spark: SparkSession,
@@ -46,6 +48,32 @@ def read_json_records(
     return records.repartition(n)
 
 
+def records_in_texts(files: DataFrame, root_field: str, record_schema: str, *, id_col: str, format_col: str, text_col: str) -> DataFrame:
+    """Records of JSON files that a table holds as text: ``id_col``, ``record`` and ``broken``.
+
+    A file of format ``document`` is one object whose ``root_field`` lists the records; any other has
+    one record per line.  ``broken`` is the text of a document or line that cannot be
+    read in full, and then ``record`` is NULL; other lines of its file still count.
+
+    A document is only cut into the texts of its records where it lies.  These are dealt
+    out evenly before they are parsed, so a very large file keeps many tasks busy.
+    """
+    corrupt = {"columnNameOfCorruptRecord": _BROKEN}
+    is_document = F.coalesce(F.col(format_col) == "document", F.lit(False))
+    root = F.from_json(text_col, f"`{root_field}` array<string>, {_BROKEN} string", corrupt)[root_field]
+    cut = files.where(is_document).select(id_col, text_col, root.alias("texts"))
+    whole = cut.where("texts IS NULL").select(id_col, F.lit(None).cast("string").alias("text"), F.col(text_col).alias("broken"))
+    texts = cut.select(id_col, F.explode("texts").alias("text")).union(
+        files.where(~is_document).select(id_col, F.explode(F.split(text_col, "\n")).alias("text")).where(F.col("text").rlike(r"\S"))
+    )
+    parsed = texts.hint("rebalance").select(id_col, "text", F.from_json("text", f"{record_schema}, {_BROKEN} string", corrupt).alias("record"))
+    bad = F.col("text").isNull() | F.col(f"record.{_BROKEN}").isNotNull()
+    fields = [f for f in parsed.schema["record"].dataType.fieldNames() if f != _BROKEN]
+    record = F.when(~bad, F.struct(*[F.col("record")[f].alias(f) for f in fields]))
+    read = parsed.select(id_col, record.alias("record"), F.when(bad, F.coalesce("text", F.lit("null"))).alias("broken"))
+    return read.unionByName(whole.drop("text"), allowMissingColumns=True)
+
+
 def _struct_body(spark: SparkSession, ddl: str) -> str:
     schema = spark.createDataFrame([], ddl).schema
     return ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in schema.fields)
