@@ -28,6 +28,7 @@ from martworks.llm.word_hashes import PLAIN, Words, blocks, hash_words, mixed, s
 SAMPLE_TEXTS = 10_000
 SEQUENCE_SAMPLE = 500
 LEXICON_SIZE = 100_000
+DRAWS = 4
 BEGINNINGS = (4, 5)  # bytes
 #: A lexicon entry stands in so many toxic texts at least, and chance alone, without any
 #: link to toxicity, would give its counts with a probability of about exp(-LEAST_EVIDENCE).
@@ -60,12 +61,12 @@ def beginning(words: Words, size: int) -> np.ndarray:
 
 
 def _marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds ``mark``, the smallest hash among the text's word pairs, which copies mostly share."""
+    """Adds ``mark``, made of ``DRAWS`` word pairs drawn from the text, which only copies share all of."""
     for block in blocks(batches):
         pairs, offsets = shingles(hash_words(block.column("text"), PLAIN), 2)
         marks, full = np.zeros(block.num_rows, np.uint64), np.diff(offsets) > 0
-        if full.any():
-            marks[full] = np.minimum.reduceat(pairs, offsets[:-1][full])
+        for draw in range(DRAWS if full.any() else 0):
+            marks[full] = mixed(marks[full] + np.minimum.reduceat(mixed(pairs + np.uint64(draw)), offsets[:-1][full]))
         yield block.append_column("mark", pa.array(marks.view(np.int64)))
 
 
@@ -236,9 +237,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_
     ).select(id_col, "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "spans")
 
 
+def sampled_labels(labels: DataFrame, *, id_col: str = "doc_id", label_col: str = "toxic", texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """About ``texts`` rows of each label, chosen by a hash of their id."""
+    known = labels.where(F.col(label_col).isin(0, 1))
+    sizes = {r[label_col]: r["count"] for r in known.groupBy(label_col).count().collect()}
+    place = F.pmod(F.xxhash64(id_col, F.lit("label")), F.lit(1 << 30)) / (1 << 30)
+    return known.where(place * F.when(F.col(label_col) == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0)) < texts)
+
+
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Learn toxicity from three quarters of the labelled documents and score every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = train(docs.join(labels, "doc_id").where(~held_out(F.col("doc_id"), 4)))
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id"), 4))
+    # Drawn before the join, the labels are few enough to be broadcast, and only their texts are kept.
+    model = train(settled(docs.join(F.broadcast(sampled_labels(labels)), "doc_id")))
     return score_toxicity(docs, model).select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), "score", "predicted", "spans")
