@@ -59,7 +59,7 @@ def test_repeated_lines(spark, no_docs):
     near = line.replace(line.split()[15], "zzz", 1)
     rows = [(1, f"{line}\nown"), (2, f"first\n{near}\nlast"), (3, line), (4, None), (5, ""), (6, "first\nlast")]
     cut = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: r.text for r in cut.collect()} == {1: f"{line}\nown", 2: "first\nlast", 3: "", 4: None, 5: "", 6: "first\nlast"}
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: f"{line}\nown", 2: "first\nlast", 3: "", 4: None, 5: "", 6: ""}
     assert fuzzy_lines.without_repeated_lines(no_docs).count() == 0
 
 
@@ -86,10 +86,25 @@ def test_near_lines_of_one_template_are_all_found(spark):
     assert found <= {k for k, _ in rows if k >= 10_000} and len(found) >= 99
 
 
-def test_short_lines_go_where_many_documents_hold_them(spark):
+def test_equal_lines_go_at_every_length(spark):
     rows = [(k, "\n".join(["All rights reserved.", "", "}", "See below." if k < 9 else f"own {k}"])) for k in range(40)]
     gone = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.id: r.lines for r in gone} == {k: [0] for k in range(1, 40)}
+    assert {r.id: r.lines for r in gone} == {k: [0, 3] if k < 9 else [0] for k in range(1, 40)}
+
+
+def test_lines_outside_the_bit_map_are_left_out(spark):
+    lines = spark.range(5000).selectExpr("id", "xxhash64(id) AS code")
+    members = lines.where("id % 10 = 0").select("code")
+    kept = {r.id for r in fuzzy_lines.likely_among(lines, members, "code").collect()}
+    assert set(range(0, 5000, 10)) <= kept and len(kept) < 520
+
+
+def test_different_texts_that_share_a_word_pair_are_no_copies():
+    """Made-up texts: all hold one pair, whose hash would be the smallest of many."""
+    texts = [" ".join(["same", "pair", *prose(k, 40)]) for k in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array([*texts, texts[0]])], names=["text"])
+    marks = pa.Table.from_batches(toxicity._marked([batch])).column("mark").to_pylist()
+    assert len(set(marks)) == 300 and marks[0] == marks[-1]
 
 
 def test_benchmark_hits(spark, docs, no_docs):
