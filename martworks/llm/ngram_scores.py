@@ -33,7 +33,8 @@ from martworks.llm.word_hashes import blocks, hash_words, mixed
 
 START, END = np.uint64(1), np.uint64(2)
 DISCOUNT = 0.75
-PART_BYTES = 48 << 20  # of text per task that owns words
+PART_BYTES = 16 << 20  # of text per task that owns words
+ROWS_AT_ONCE = 16
 WORD_BITS = 32
 IDS = -1
 _PACKED = "part int, block long, payload binary"
@@ -158,11 +159,12 @@ def pair_keys(rank: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def _spooled(batches: Iterable[pa.RecordBatch], file) -> Iterator[tuple[int, int, bytes]]:
-    """The rows of all batches, each also written to ``file``."""
-    with pa.ipc.new_stream(file, pa.schema([("part", pa.int32()), ("block", pa.int64()), ("payload", pa.binary())])) as stream:
+    """The rows of all batches, each also written to ``file``, which holds them from then on."""
+    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("payload", pa.binary())])
+    with pa.ipc.new_stream(file, schema) as stream:
         for batch in batches:
-            rows = _rows(list(zip(*(c.to_pylist() for c in batch.columns)))) if batch.num_rows else None
-            if rows is not None:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(batch.slice(at, ROWS_AT_ONCE).columns, schema.types)], schema=schema)
                 stream.write_batch(rows)
                 yield from zip(*(c.to_pylist() for c in rows.columns))
 
