@@ -1,9 +1,9 @@
 """Fetched JSON documents: reading, unnesting the root array and describing the schema.
 
 A fetched dump is often one JSON object whose single field holds an array of
-app records (``{"games": [...]}``).  Spark reads such a multi-line file in one
-task, since it cannot split a JSON value, so many files are accepted and the
-records are spread over the cluster right after the root array is exploded.
+app records (``{"games": [...]}``).  Spark's JSON reader takes such a file in one
+task, since it cannot split a JSON value.  If the text that opens a record is known,
+the file is read as text cut at these places instead, by as many tasks as its size asks for.
 JSON Lines (one record per line) splits by itself and is the better format for
 large dumps.  A declared schema saves Spark's inference pass and keeps every
 missing field as NULL instead of failing.
@@ -11,6 +11,7 @@ missing field as NULL instead of failing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ def read_json_records(
     *,
     root_field: str | None = None,
     record_schema: str | None = None,
+    record_start: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """App records from JSON files.
@@ -32,8 +34,20 @@ def read_json_records(
     With ``root_field`` the files are whole documents whose ``root_field`` holds
     the record array; without it, they are JSON Lines with one record per line.
     ``record_schema`` is a DDL string for one record; when absent it is inferred.
+
+    ``record_start`` is the exact text every record of a document starts with, such as
+    ``{"appid"``; large documents are then read by several tasks.  It needs a schema, and must not
+    open any inner object.  Text values can hold it, as their quotes are escaped.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if root_field is not None and record_start is not None:
+        if record_schema is None:
+            raise ValueError("record_start needs a record_schema")
+        pieces = spark.read.option("lineSep", record_start).text(paths)
+        head = rf'^\s*\{{\s*"{re.escape(root_field)}"\s*:\s*\[\s*$'
+        # The parser stops at a record's end, so the comma or bracket behind it does no harm.
+        record = F.from_json(F.concat(F.lit(record_start), "value"), record_schema)
+        return pieces.where(~F.col("value").rlike(head)).select(record.alias("record")).select("record.*")
     if root_field is None:
         reader = spark.read
         if record_schema:

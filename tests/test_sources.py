@@ -1,12 +1,16 @@
-"""Storage rules, literal inserts, and dense keys against a plain sort on random rows."""
+"""Storage rules, literal inserts, large documents, and dense keys against a plain sort on random rows."""
 
 from __future__ import annotations
 
+import json
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from martworks.operators.numbering import dense_key_ordered
 from martworks.session import fresh_name
+from martworks.sources.documents import read_json_records
 from martworks.sources.tables import create_table, insert_rows, qualified, store_append, store_replace
 
 
@@ -52,3 +56,20 @@ def test_dense_keys_follow_a_plain_sort(spark, rows):
     expected = sorted(rows, key=order)
     got = [(r.k, r.v) for r in sorted(keyed, key=lambda r: r.key)]
     assert got == expected
+
+
+def test_large_document_is_read_in_several_tasks(spark, scratch_dir):
+    """Made-up records, one of which quotes the text that records start with."""
+    records = [{"appid": k, "note": '{"appid"' if k == 7 else f"note {k}"} for k in range(3000)]
+    folder = f"{scratch_dir}/one-document"
+    text = json.dumps({"games": records})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(len(text) // 5))
+    try:
+        got = read_json_records(spark, folder, root_field="games", record_schema="appid long, note string", record_start='{"appid"')
+        rows = got.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.appid, r.note) for r in rows) == [(r["appid"], r["note"]) for r in records]
+    assert len({r.task for r in rows}) >= 4
