@@ -1,11 +1,13 @@
 """Mixing corpus sources to target weights by pivotal rounding.
 
 Every document of a source should appear ``target / size`` times.  The whole part of
-that is certain; the fractional part is rounded by the pivotal method: two
-documents at a time, one hands its fraction to the other at random, until one of
-them is 0 or 1.  Each keeps its expected count, and the source's total stays put.
+that is certain; the fractional part is rounded by the pivotal method: of two
+documents at a time, one hands words to the other at random, until the fraction of one
+is 0 or 1.  The source's words stay put, however different the documents are in length.
+Long documents tend to be left open, so the last one of a block is drawn and shorter
+ones take the difference, which leaves a short one open.
 Blocks of documents are rounded in parallel and each leaves one open fraction; these
-meet in the next level of a reduction tree until every source has none.
+meet in the next level of a reduction tree until every source has one, and only that can miss the target.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm.tables import read_table, settled
+from martworks.llm.tables import free_name, read_table, settled
 
 BLOCK = 4096
 MAX_COPIES = 3
@@ -42,27 +44,50 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], max_copies: i
     return targets
 
 
-def _settle(first: float, second: float, draw: float) -> tuple[float, float]:
-    """One pivotal step: both keep their expected value and their sum, and one becomes 0 or 1."""
-    total = first + second
-    if total <= 1:
-        return (0.0, total) if draw * total < second else (total, 0.0)
-    return (1.0, total - 1) if draw * (2 - total) < 1 - second else (total - 1, 1.0)
+def _settle(first: float, second: float, sizes: tuple[int, int], draw: float) -> tuple[float, float]:
+    """One pivotal step: both keep their expected value and the sum of their words, and one becomes 0 or 1."""
+    gain = min(sizes[0] * (1 - first), sizes[1] * second)
+    loss = min(sizes[0] * first, sizes[1] * (1 - second))
+    words = gain if draw * (gain + loss) < loss else -loss
+    # Rounding takes off what floating point leaves beside 0 and 1.
+    return round(first + words / sizes[0], 9), round(second - words / sizes[1], 9)
+
+
+def _hand_down(part: np.ndarray, size: np.ndarray, at: int, draw: float) -> None:
+    """Draw the open fraction of ``at``; shorter texts, given from long to short, enter or leave to keep the words.
+
+    The last of them becomes the open one.  Where neither outcome can be made up for, ``at`` stays open.
+    """
+    for value in (1.0, 0.0) if draw < part[at] else (0.0, 1.0):
+        left = size[at] * abs(value - part[at])
+        able = np.flatnonzero((part == value) & (size > 0) & (size < size[at]))
+        if size[able].sum() <= left:
+            continue
+        part[at] = value
+        for k in able:
+            if size[k] <= left:
+                part[k], left = 1 - value, left - size[k]
+        last = able[part[able] == value][-1]
+        part[last] = round(abs(value - left / size[last]), 9)
+        return
 
 
 def _round_block(key: tuple, table: pa.Table) -> pa.Table:
     """Round the fractions of one block, from long to short documents; the last open one stays."""
     table = table.sort_by([("size", "descending"), ("tie", "ascending")])
-    part = table.column("part").to_numpy().copy()
+    size, part = table.column("size").to_numpy(), table.column("part").to_numpy().copy()
     seed = zlib.crc32(repr([k.as_py() for k in key]).encode() + np.sort(table.column("tie").to_numpy()).tobytes())
-    draws = np.random.default_rng(seed).random(len(part))
+    draws = np.random.default_rng(seed).random(len(part) + 1)
+    part = np.where(size > 0, part, draws[:-1] < part)  # texts without words have none to hand over
     open_ = -1
     for at in np.flatnonzero((part > 0) & (part < 1)):
         if open_ >= 0:
-            part[open_], part[at] = _settle(part[open_], part[at], draws[at])
+            part[open_], part[at] = _settle(part[open_], part[at], (size[open_], size[at]), draws[at])
             if not 0 < part[at] < 1:
                 at = open_ if 0 < part[open_] < 1 else -1
         open_ = at
+    if open_ >= 0:
+        _hand_down(part, size, open_, draws[-1])
     return table.set_column(table.schema.get_field_index("part"), "part", pa.array(part))
 
 
@@ -118,10 +143,15 @@ def plan_mix(
 
 
 def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it; all rows of an id follow its largest count."""
-    copies = plan_mix(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("planned")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.where("copies > 0"), F.col(id_col).eqNullSafe(F.col("planned")))
-    return taken.select(*(docs[c] for c in docs.columns), F.explode(F.expr("sequence(1L, copies)")).alias("copy"))
+    """``docs`` with each row repeated as often as the mix takes it; all rows of an id follow its largest count.
+
+    ``copy`` numbers the repeats from 1; it is named ``_copy`` where ``docs`` has a column ``copy``.
+    """
+    planned = plan_mix(docs, id_col=id_col, **options).select(F.col(id_col).alias("planned"), F.col("copies").alias("times"))
+    most = planned.groupBy("planned").agg(F.max("times").alias("times")).where("times > 0")
+    taken = docs.select(F.struct("*").alias("row")).join(most, F.col("row")[id_col].eqNullSafe(F.col("planned")))
+    repeated = taken.select("row", F.explode(F.expr("sequence(1L, times)")).alias("copy"))
+    return repeated.select("row.*", F.col("copy").alias(free_name(docs, "copy")))
 
 
 def run_plan_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,3 +16,11 @@ def settled(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so later steps survive lost executors."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` for a column to add, behind as many underscores as it takes to be new to ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

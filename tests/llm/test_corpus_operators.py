@@ -221,6 +221,27 @@ def test_mix_keeps_targets_and_repeats(spark, docs, no_docs):
     assert source_mixing.plan_mix(docs).count() == 10 and source_mixing.plan_mix(no_docs).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    draw = random.Random(6)
+    rows = [(k, "w " * int(draw.lognormvariate(4, 1.2) + 1), f"s{k % 20:02}") for k in range(1000)]
+    plan = source_mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in {r[2] for r in rows}:
+        own = [r for r in plan if rows[r.doc_id][2] == source]
+        short = sorted(r.size for r in own)[len(own) // 4]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= short
+
+
+def test_added_columns_leave_those_of_the_same_name(spark):
+    rows = [(k, f"{' '.join(prose(k, 9))}\nboth have this line", "s", "a", "b", "c", "d") for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, removed_lines string, copies string, copy string, times string")
+    cut = fuzzy_lines.without_repeated_lines(docs)
+    assert cut.columns == [*docs.columns, "_removed_lines"]
+    assert sorted(r[3:] for r in cut.collect()) == [("a", "b", "c", "d", []), ("a", "b", "c", "d", [1])]
+    mixed = source_mixing.mixed_documents(docs)
+    assert mixed.columns == [*docs.columns, "_copy"]
+    assert sorted(r[2:] for r in mixed.collect()) == [("s", "a", "b", "c", "d", 1)] * 2
+
+
 def test_elias_fano_search():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 5000, dtype=np.uint64))
     coded = EliasFano.build(values, 1 << 40)
