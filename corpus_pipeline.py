@@ -16,29 +16,30 @@ from martworks.llm.decontamination import without_benchmark_items
 from martworks.llm.fuzzy_lines import without_repeated_lines
 from martworks.llm.near_duplicates import near_duplicate_groups
 from martworks.llm.source_mixing import mixed_documents
-from martworks.llm.tables import read_table
+from martworks.llm.tables import free_name, read_table
 from martworks.llm.text_quality import quality_report
 from martworks.session import fresh_state_dir
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, made of id and text, so rows that share an id or have none are judged apart.
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key made of id and text, so rows that share an id or have none are judged apart; and its name.
 
     Only rows that repeat both have equal keys.  The key depends on the row alone, so
     repeated tasks agree on it, and it sorts by id first.
     """
-    return docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    key = free_name(docs, "row_key")
+    return docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash"))), key
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+def _only(docs: DataFrame, kept: DataFrame, key: str) -> DataFrame:
     """The documents whose key is among those marked ``kept``."""
-    return docs.join(kept.where("kept").select("row_key").distinct(), "row_key", "left_semi").drop("row_key")
+    return docs.join(kept.where("kept").select(key).distinct(), key, "left_semi").drop(key)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    docs = _keyed(docs)
-    return _only(docs, quality_report(docs, id_col="row_key"))
+    keyed, key = _keyed(docs)
+    return _only(keyed, quality_report(keyed, id_col=key), key)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,25 +47,28 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     Rows that repeat id and text lose the same lines; the next stage keeps one of them.
     """
-    cut = without_repeated_lines(_keyed(docs), id_col="row_key")
-    left = (F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")
+    keyed, key = _keyed(docs)
+    cut = without_repeated_lines(keyed, id_col=key)
+    left = (F.size(cut.columns[-1]) == 0) | F.col("text").rlike(r"\S")
     return cut.where(left).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of rows that repeat id and text."""
-    docs = _keyed(docs)
-    return _only(docs.dropDuplicates(["row_key"]), near_duplicate_groups(docs, id_col="row_key"))
+    keyed, key = _keyed(docs)
+    return _only(keyed.dropDuplicates([key]), near_duplicate_groups(keyed, id_col=key), key)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return without_benchmark_items(_keyed(docs), read_table(spark, folder, "benchmark"), id_col="row_key").select(docs.columns)
+    keyed, key = _keyed(docs)
+    return without_benchmark_items(keyed, read_table(spark, folder, "benchmark"), id_col=key).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their share of the words."""
-    return mixed_documents(_keyed(docs), id_col="row_key").drop("row_key")
+    keyed, key = _keyed(docs)
+    return mixed_documents(keyed, id_col=key).drop(key)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
