@@ -30,6 +30,7 @@ from martworks.functions.dates import as_date, utc_date
 from martworks.functions.draws import bucket
 from martworks.operators.numbering import dense_key_ordered
 from martworks.operators.point_in_time import point_in_time_join
+from martworks.plans.warehouse import fact_sales_with_versions, open_build
 from martworks.session import fresh_name
 from martworks.sources.tables import SourceTables, ensure_namespace, overwrite_partitions, qualified, table_exists
 
@@ -145,3 +146,12 @@ def run_point_in_time_lookup(spark, source_dir):
     src = SourceTables(spark, source_dir)
     history = merge_customer_snapshots(spark, src.read("raw_customers"), fresh_name("customers"))
     return sessions_with_versions(src.read("raw_sessions"), history, as_date("2026-01-31"))
+
+
+def run_customer_history_point_in_time_sales(spark, source_dir):
+    """Every staged order's sales fact with the customer version valid on its date."""
+    history = merge_customer_snapshots(spark, SourceTables(spark, source_dir).read("raw_customers"), fresh_name("customers"))
+    build = open_build(spark, source_dir)
+    return fact_sales_with_versions(
+        build.stage_orders(), history, build.dim_order(), build.dim_product(), build.dim_date(), build.dim_location(), as_date("2026-01-31")
+    )

@@ -108,6 +108,28 @@ def merchant_monthly_payments(raw_payments: DataFrame, raw_orders: DataFrame, ra
     return per_product.join(merchants, "product_id", "left").groupBy("merchant_id", "payment_month").agg(*figures(added))
 
 
+def visit_to_payment_funnel(staged_sessions: DataFrame, raw_orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
+    """Per month and device: sessions, and those with product views, cart adds, an order and a paid order.
+
+    An order of any status counts for the user's last session that started no later.
+    The stages are counted apart, so an order needs no cart.
+    """
+    sessions = staged_sessions.dropDuplicates(["session_id"])
+    orders = raw_orders.select("order_id", "user_id", "order_timestamp").distinct()
+    led_to = last_event_before(
+        orders, sessions, key="user_id", row_time="order_timestamp", event_time="session_start_ts", event_columns=["session_id"]
+    ).select("order_id", F.col("found.session_id").alias("visit"))
+    paid = raw_payments.where("payment_status = 'paid' AND order_id IS NOT NULL").select(F.col("order_id").alias("paid_order")).distinct()
+    ordered = led_to.where("visit IS NOT NULL").join(paid, F.col("order_id") == F.col("paid_order"), "left")
+    visits = ordered.groupBy("visit").agg(F.bool_or(F.col("paid_order").isNotNull()).alias("led_to_payment"))
+    counts = {"viewed": "product_views > 0", "carted": "add_to_carts > 0", "ordered": "visit IS NOT NULL", "paid": "led_to_payment"}
+    return (
+        sessions.join(visits, F.col("session_id") == F.col("visit"), "left")
+        .groupBy(utc_month("session_start_ts").alias("session_month"), "device_type")
+        .agg(F.count(F.lit(1)).alias("sessions"), *[F.count_if(F.expr(test)).alias(name) for name, test in counts.items()])
+    )
+
+
 # ---------------------------------------------------------------- jobs over a source folder
 
 
@@ -132,3 +154,9 @@ def run_merchant_monthly_payments(spark: SparkSession, source_dir: str) -> DataF
     """Monthly payment statement of every merchant."""
     src = SourceTables(spark, source_dir)
     return merchant_monthly_payments(src.read("raw_payments"), src.read("raw_orders"), src.read("raw_products"))
+
+
+def run_visit_to_payment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly funnel from web sessions to paid orders, per device."""
+    src = SourceTables(spark, source_dir)
+    return visit_to_payment_funnel(stage_sessions(src.read("raw_sessions")), src.read("raw_orders"), src.read("raw_payments"))

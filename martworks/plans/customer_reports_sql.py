@@ -73,3 +73,25 @@ SELECT merchant_id, payment_month,
 FROM payments LEFT JOIN products USING (order_id) LEFT JOIN merchants USING (product_id)
 GROUP BY merchant_id, payment_month
 """
+
+VISIT_TO_PAYMENT_FUNNEL_SQL = """
+WITH sessions AS (
+  SELECT DISTINCT session_id, user_id, session_start_ts, device_type, product_views, add_to_carts
+  FROM raw_sessions WHERE session_end_ts > session_start_ts
+), orders AS (
+  SELECT DISTINCT order_id, user_id, order_timestamp FROM raw_orders
+), pairs AS (
+  SELECT o.order_id, s.session_id, row_number() OVER (
+    PARTITION BY o.order_id, o.user_id, o.order_timestamp
+    ORDER BY s.session_start_ts DESC, encode(s.session_id) DESC) AS choice
+  FROM orders o JOIN sessions s ON s.user_id = o.user_id AND s.session_start_ts <= o.order_timestamp
+), visits AS (
+  SELECT session_id, bool_or(order_id IN (SELECT order_id FROM raw_payments WHERE payment_status = 'paid' AND order_id IS NOT NULL)) AS paid
+  FROM pairs WHERE choice = 1 GROUP BY session_id
+)
+SELECT CAST(date_trunc('month', session_start_ts) AS DATE) AS session_month, device_type, count(*) AS sessions,
+  count(*) FILTER (product_views > 0) AS viewed, count(*) FILTER (add_to_carts > 0) AS carted,
+  count(v.session_id) AS ordered, count(*) FILTER (v.paid) AS paid
+FROM sessions s LEFT JOIN visits v USING (session_id)
+GROUP BY ALL
+"""

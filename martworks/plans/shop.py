@@ -35,6 +35,14 @@ from martworks.sources.tables import (
 DEFAULT_REGION = "Центр"
 DEFAULT_CATEGORY = "Електроніка"
 SPENT = "decimal(20,2)"
+#: Products the shop lists from the start, by category.
+LISTED_PRODUCTS = {
+    "Електроніка": ("Смартфон", "Ноутбук", "Навушники", "Смарт-годинник", "Телевізор"),
+    "Книги": ("Наукова фантастика", "Детектив", "Історія", "Підручник з програмування"),
+    "Одяг": ("Футболка", "Джинси", "Кросівки", "Куртка"),
+    "Дім та сад": ("Кавоварка", "Лампа", "Набір інструментів", "Робот-пилосос"),
+    "Їжа": ("Кава в зернах", "Чай", "Шоколад"),
+}
 
 # Regions drawn for generated customers, each equally likely.
 CUSTOMER_REGIONS = ("Північ", "Південь", "Схід", "Захід", "Центр")
@@ -368,3 +376,17 @@ def run_key_problems(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL and repeated ids of the four shop tables."""
     return shop_key_problems(*_shop(spark, source_dir))
 
+
+def insert_listed_products(spark: SparkSession, table_name: str) -> None:
+    """Append the listed products to a stored products table, numbered after its largest id."""
+    names = [(name, category) for category, names in LISTED_PRODUCTS.items() for name in names]
+    rows = spark.createDataFrame([(k, *row) for k, row in enumerate(names)], "place int, product_name string, category string")
+    append_with_ids(table_name, rows, "product_id", ["place"])
+
+
+def run_insert_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored products after the listed ones were inserted."""
+    ns = fresh_name("shop")
+    store_append(SourceTables(spark, source_dir).read("shop_products"), ns, "products")
+    insert_listed_products(spark, qualified(ns, "products"))
+    return spark.table(qualified(ns, "products"))

@@ -224,12 +224,19 @@ def fact_sales(
     )
     # The customer lookup goes first: its NULL-user split then only re-reads the scan.
     s = _lookup_customer(s, d_customer, "user_id", "__day", as_of)
+    return _numbered_sales(s, ["order_key_FK", "customer_key_FK"], d_order, d_product, d_date, d_location)
+
+
+def _numbered_sales(
+    s: DataFrame, first_columns: list[str], d_order: DataFrame, d_product: DataFrame, d_date: DataFrame, d_location: DataFrame
+) -> DataFrame:
+    """Orders whose customers have been looked up, with their other dimension keys and a row key."""
     s = _lookup(s, d_order, "order_id", "order_id_NK", "order_key", "order_key_FK")
     s = _lookup(s, d_product, "product_id", "product_id_NK", "product_key", "product_key_FK")
     s = _lookup(s, d_date, "__day", "full_date", "date_key", "date_key_FK")
     s = _lookup(s, d_location, "address_hash", "address_hash_NK", "location_key", "location_key_FK")
     rows = s.select(
-        "order_key_FK", "customer_key_FK", "product_key_FK", "date_key_FK", "location_key_FK",
+        *first_columns, "product_key_FK", "date_key_FK", "location_key_FK",
         F.col("quantity").alias("quantity_sold"),
         F.col("item_price").cast(MONEY).alias("item_price"),
         F.col("discount_amount").cast(MONEY).alias("discount_amount"),
@@ -239,6 +246,28 @@ def fact_sales(
     return dense_key_unordered(rows, "sales_key")
 
 
+def fact_sales_with_versions(
+    staged_orders: DataFrame,
+    history: DataFrame,
+    d_order: DataFrame,
+    d_product: DataFrame,
+    d_date: DataFrame,
+    d_location: DataFrame,
+    as_of: dt.date,
+) -> DataFrame:
+    """The sales fact with each customer as they were on the order date, by the stored customer history."""
+    s = staged_orders.select(
+        "order_id", "user_id", "product_id", "address_hash", "quantity", "item_price",
+        "discount_amount", utc_date("order_timestamp").alias("__day"),
+    )
+    versions = history.select(F.col("user_id").alias("__c_user"), "version_no", "city", "account_status", "valid_from", "valid_to")
+    s = point_in_time_join(
+        s, versions, fact_key="user_id", version_key="__c_user", fact_date=F.col("__day"), valid_from="valid_from", valid_to="valid_to", as_of=as_of
+    )
+    columns = ["order_key_FK", "user_id", "version_no", "city", "account_status"]
+    return _numbered_sales(s, columns, d_order, d_product, d_date, d_location)
+
+
 def fact_payments(
     staged_payments: DataFrame,
     d_order: DataFrame,

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
 
+from martworks.functions.dates import utc_date
 from martworks.operators.as_of import last_event_before
 from martworks.operators.hot_keys import spread_left_join
 from martworks.operators.shares import values_at_shares
-from martworks.plans import customer_reports, customer_reports_sql, recommendations
+from martworks.plans import customer_history, customer_reports, customer_reports_sql, recommendations
+from martworks.plans.warehouse import open_build
 from martworks.sources.tables import SourceTables
-from tests.conftest import assert_matches_sql, source_dir
+from tests.conftest import assert_matches_sql, normalized_rows, source_dir
 
-REPORTS = ["customer_tiers", "order_session_attribution", "order_cohorts", "merchant_monthly_payments"]
+REPORTS = ["customer_tiers", "order_session_attribution", "order_cohorts", "merchant_monthly_payments", "visit_to_payment_funnel"]
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
@@ -49,6 +52,37 @@ def test_no_payment_is_lost_or_doubled(spark):
     assert customer_reports.run_merchant_monthly_payments(spark, source).agg(F.sum("paid_payments")).first()[0] == paid
 
 
+def test_sales_have_the_customer_of_their_day(spark):
+    """Held against a plain loop over the orders, the customer history and the dimensions."""
+    folder = source_dir("odd")
+    got = customer_history.run_customer_history_point_in_time_sales(spark, folder).drop("sales_key").collect()
+    build, src = open_build(spark, folder), SourceTables(spark, folder)
+    history = customer_history.customer_versions(src.read("raw_customers")).collect()
+    keys = {
+        name: [(r[0], r[1]) for r in table.select(natural, key).collect()]
+        for name, table, natural, key in (
+            ("order", build.dim_order(), "order_id_NK", "order_key"), ("product", build.dim_product(), "product_id_NK", "product_key"),
+            ("date", build.dim_date(), "full_date", "date_key"), ("location", build.dim_location(), "address_hash_NK", "location_key"),
+        )
+    }
+    found = {name: {} for name in keys}
+    for name, pairs in keys.items():
+        for natural, key in pairs:
+            if natural is not None:
+                found[name].setdefault(natural, []).append(key)
+    versions = {}
+    for v in history:
+        versions.setdefault(v.user_id, []).append(v)
+    want = []
+    for o in build.stage_orders().withColumn("day", utc_date("order_timestamp")).collect():
+        own = [v for v in versions.get(o.user_id, []) if o.day and v.valid_from <= o.day <= (v.valid_to or dt.date(2026, 1, 31))]
+        names = [(v.version_no, v.city, v.account_status) for v in own] or [(None, None, None)]
+        lookups = [found[n].get(k, [None]) for n, k in (("order", o.order_id), ("product", o.product_id), ("date", o.day), ("location", o.address_hash))]
+        for version, order, product, date, location in itertools.product(names, *lookups):
+            want.append((order, o.user_id, *version, product, date, location, o.quantity, o.item_price, o.discount_amount))
+    assert normalized_rows(got) == normalized_rows(want) and any(r.version_no for r in got)
+
+
 def test_last_event_across_slots(spark):
     """Events of the same slot, of an earlier one, at the same time, later, and of nobody."""
     day = dt.datetime(2025, 1, 1)
