@@ -4,13 +4,15 @@ Texts are scored with absolute discounting: a word seen after its predecessor in
 training gets its discounted share of what followed; the mass saved is shared among
 all words by their own smoothed frequency.
 
-No machine holds the whole model.  Bigrams go to the task that owns their first word,
-which builds the trie of its words from the training texts among them: sorted
-contexts, Elias-Fano coded successors in the order of their context, and one byte of
-log probability each, all memory-mapped.  Then it looks up every bigram it was sent.
-Word occurrences go on to the task that owns the word, which counts it and adds the
-frequency part.  A task keeps what it is sent in a temporary file between its two
-passes, so its memory follows the distinct words and bigrams, not the texts.
+No machine holds the whole model.  Texts are read in blocks, and each block asks about
+every different word and bigram in it once, with how often it was trained on.  These
+questions go to the task that owns the word, or the bigram's first word.  It sums them up
+and builds the trie of its words: sorted contexts, Elias-Fano coded successors in the
+order of their context, and one byte of log probability each, all memory-mapped.  The
+answers go back in the order of the questions, and the block adds them up per text.
+So a very common word costs each block one question, and an owner's memory follows the
+distinct words and bigrams, not the texts: it keeps what it is asked in a temporary
+file between its passes.
 """
 
 from __future__ import annotations
@@ -33,11 +35,11 @@ from martworks.llm.word_hashes import blocks, hash_words, mixed
 
 START, END = np.uint64(1), np.uint64(2)
 DISCOUNT = 0.75
-PART_BYTES = 16 << 20  # of text per task that owns words
-ROWS_AT_ONCE = 16
+PART_BYTES = 32 << 20  # of text per task that owns words
 WORD_BITS = 32
 IDS = -1
-_PACKED = "part int, block long, payload binary"
+_PACKED = "part int, block long, words binary, pairs binary"
+_SCHEMA = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary())])
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -56,42 +58,53 @@ def unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
     return out
 
 
-def _rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    part, block, payload = zip(*rows)
-    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(block, pa.int64()), pa.array(payload, pa.binary())], names=["part", "block", "payload"])
+def _row(part: int, block: int, words: bytes, pairs: bytes = b"") -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"part": part, "block": block, "words": words, "pairs": pairs}], _SCHEMA)
 
 
-def _dealt(parts: int, owner: np.ndarray, block: int, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pack the rows of each owning task, sorted by the owner's words."""
-    part = (mixed(owner) % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((owner, part))
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    for k in np.flatnonzero(np.diff(cuts)):
-        at = order[cuts[k] : cuts[k + 1]]
-        yield _rows([(int(k), block, pack(*(c[at] for c in columns)))])
+def _questions(parts: int):
+    """Per block a row with its ids and the bigram at each place, and one for every task that owns words of it.
 
+    Words are numbered by their owner and bigrams by their first word, so the answers of
+    all owners, put one after the other, are in the order of those numbers.
+    """
 
-def _bigrams(parts: int):
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for place, batch in enumerate(blocks(batches)):
+        for at, batch in enumerate(blocks(batches)):
             words = hash_words(batch.column("text"))
-            ends = words.offsets[1:] + np.arange(batch.num_rows)
+            tokens = words.counts + 1
             # 48 bits tell words apart and travel lighter than 64.
             after = np.insert(words.hashes >> np.uint64(16), words.offsets[1:], END)
-            before = np.roll(after, 1)
-            before[ends - words.counts] = START
-            row = np.repeat(np.arange(batch.num_rows, dtype=np.uint32), words.counts + 1)
-            trained = batch.column("trained").to_numpy(zero_copy_only=False).astype(np.uint32)
+            different, code = np.unique(np.append(after, START), return_inverse=True)
+            owner = (mixed(different) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(owner, kind="stable")
+            number = np.empty(len(order), np.int64)
+            number[order] = np.arange(len(order))
+            different, owner, code = different[order], owner[order], number[code]
+            before = np.roll(code[:-1], 1)
+            before[np.cumsum(tokens) - tokens] = code[-1]
+            pairs, place = np.unique(before << 32 | code[:-1], return_inverse=True)
+            first, last = pairs >> 32, pairs & 0xFFFFFFFF
+            trained = np.repeat(batch.column("trained").to_numpy(zero_copy_only=False), tokens)
+            word_counts = np.bincount(code[:-1][trained], minlength=len(different)).astype(np.uint32)
+            pair_counts = np.bincount(place[trained], minlength=len(pairs)).astype(np.uint32)
+
             sink = pa.BufferOutputStream()
-            ids = batch.select(["id"])
+            ids = pa.RecordBatch.from_arrays([batch.column("id"), pa.array(tokens, pa.int64())], names=["id", "tokens"])
             with pa.ipc.new_stream(sink, ids.schema) as stream:
                 stream.write_batch(ids)
             listed = sink.getvalue().to_pybytes()
             # A repeated task gives its block the same number; equal rows elsewhere get another.
-            block = zlib.crc32(listed, zlib.crc32(b"%d %d" % (task, place))) << 31 | zlib.crc32(after.tobytes()) >> 1
-            yield _rows([(IDS, block, listed)])
-            yield from _dealt(parts, before, block, before, after, row * np.uint32(2) + trained[row])
+            block = zlib.crc32(listed, zlib.crc32(b"%d %d" % (task, at))) << 31 | zlib.crc32(after.tobytes()) >> 1
+            yield _row(IDS, block, listed, pack(np.concatenate([place, last]).astype(np.uint32)))
+            cuts = np.searchsorted(owner, np.arange(parts + 1))
+            pair_cuts = np.searchsorted(first, cuts)
+            for k in np.flatnonzero(np.diff(cuts)):
+                own, asked = slice(cuts[k], cuts[k + 1]), slice(pair_cuts[k], pair_cuts[k + 1])
+                successors = different[last[asked]].astype(np.uint32)
+                contexts = (first[asked] - cuts[k]).astype(np.uint32)
+                yield _row(int(k), block, pack(different[own], word_counts[own]), pack(contexts, successors, pair_counts[asked]))
 
     return read
 
@@ -102,8 +115,8 @@ class _Counts:
     def __init__(self) -> None:
         self.keys, self.counts, self.waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
 
-    def add(self, keys: np.ndarray) -> None:
-        self.waiting.append(np.unique(keys, return_counts=True))
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.waiting.append((keys[counts > 0], counts[counts > 0].astype(np.int64)))
         if sum(len(k) for k, _ in self.waiting) > 1_000_000 + len(self.keys) // 2:
             self.merge()
 
@@ -158,92 +171,66 @@ def pair_keys(rank: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (rank.astype(np.uint64) << np.uint64(WORD_BITS)) | (after & np.uint64((1 << WORD_BITS) - 1))
 
 
-def _spooled(batches: Iterable[pa.RecordBatch], file) -> Iterator[tuple[int, int, bytes]]:
-    """The rows of all batches, each also written to ``file``, which holds them from then on."""
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("payload", pa.binary())])
-    with pa.ipc.new_stream(file, schema) as stream:
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(batch.slice(at, ROWS_AT_ONCE).columns, schema.types)], schema=schema)
-                stream.write_batch(rows)
-                yield from zip(*(c.to_pylist() for c in rows.columns))
-
-
-def _again(file) -> Iterator[tuple[int, int, bytes]]:
+def _again(file) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """The kept questions: part, block, words and pairs."""
     file.seek(0)
     for batch in pa.ipc.open_stream(file):
         yield from zip(*(c.to_pylist() for c in batch.columns))
 
 
-def _score_bigrams(parts: int):
-    """Sends on each word with its block, row and whether it still needs its own frequency."""
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with tempfile.TemporaryDirectory() as folder, tempfile.TemporaryFile() as kept:
-            contexts = _Counts()
-            for part, _, payload in _spooled(batches, kept):
-                if part != IDS:
-                    before, _, row = unpack(payload, "u8", "u8", "u4")
-                    contexts.add(before[row % 2 == 1])
-            contexts.merge()
-            pairs = _Counts()
-            for part, _, payload in _again(kept):
-                if part != IDS:
-                    before, after, row = unpack(payload, "u8", "u8", "u4")
-                    trained = row % 2 == 1
-                    pairs.add(pair_keys(np.searchsorted(contexts.keys, before[trained]), after[trained]))
-            pairs.merge()
-            trie = BigramTrie(contexts, pairs, folder)
-            for part, block, payload in _again(kept):
-                if part == IDS:
-                    yield _rows([(IDS, block, payload)])
-                    continue
-                before, after, row = unpack(payload, "u8", "u8", "u4")
-                chance, seen = trie.look_up(before, after)
-                own = np.round(chance * -1000).astype(np.uint16) * np.uint32(2) + seen
-                yield from _dealt(parts, after, block, after, row, own.astype(np.uint32))
-
-    return score
-
-
-def _score_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and task: sums for each text, and the task's training words and vocabulary."""
-    with tempfile.TemporaryFile() as kept:
-        counts = _Counts()
-        for part, _, payload in _spooled(batches, kept):
-            if part != IDS:
-                word, row, _ = unpack(payload, "u8", "u4", "u4")
-                counts.add(word[row % 2 == 1])
-        counts.merge()
-        yield _rows([(int(IDS - 1), 0, pack(np.array([counts.counts.sum(), len(counts.keys)], np.int64)))])
-        for part, block, payload in _again(kept):
-            if part == IDS:
-                yield _rows([(IDS, block, payload)])
-                continue
-            word, row, own = unpack(payload, "u8", "u4", "u4")
-            at = np.minimum(np.searchsorted(counts.keys, word), max(len(counts.keys) - 1, 0))
-            known = counts.keys[at] == word if len(counts.keys) else np.zeros(len(word), bool)
-            frequency = np.log10(np.where(known, counts.counts[at] if len(counts.keys) else 0, 0) + 1.0)
-            unseen = own % 2 == 0
-            texts, place = np.unique(row // 2, return_inverse=True)
-            sums = [np.bincount(place, weights=w, minlength=len(texts)) for w in (known, frequency, unseen, own // 2 / -1000.0 + frequency * unseen)]
-            yield _rows([(part, block, pack(texts.astype(np.int64), np.bincount(place, minlength=len(texts)), *sums))])
+def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each question's training counts of words and codes of bigrams; also the owner's training words and vocabulary."""
+    with tempfile.TemporaryDirectory() as folder, tempfile.TemporaryFile() as kept:
+        words, contexts, pairs = _Counts(), _Counts(), _Counts()
+        with pa.ipc.new_stream(kept, _SCHEMA) as stream:
+            for batch in batches:
+                for at in range(batch.num_rows):
+                    row = pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(batch.slice(at, 1).columns, _SCHEMA.types)], schema=_SCHEMA)
+                    if row.column("part")[0].as_py() == IDS:
+                        yield row
+                        continue
+                    stream.write_batch(row)
+                    own, counts = unpack(row.column("words")[0].as_py(), "u8", "u4")
+                    before, _, trained = unpack(row.column("pairs")[0].as_py(), "u4", "u4", "u4")
+                    words.add(own, counts)
+                    contexts.add(own, np.bincount(before, weights=trained, minlength=len(own)))
+        words.merge()
+        contexts.merge()
+        for _, _, asked, bigrams in _again(kept):
+            own, _ = unpack(asked, "u8", "u4")
+            before, after, trained = unpack(bigrams, "u4", "u4", "u4")
+            met = trained > 0
+            pairs.add(pair_keys(np.searchsorted(contexts.keys, own[before[met]]), after[met]), trained[met])
+        pairs.merge()
+        trie = BigramTrie(contexts, pairs, folder)
+        yield _row(IDS - 1, 0, pack(np.array([words.counts.sum(), len(words.keys)], np.int64)))
+        for part, block, asked, bigrams in _again(kept):
+            own, _ = unpack(asked, "u8", "u4")
+            before, after, _ = unpack(bigrams, "u4", "u4", "u4")
+            counts = np.zeros(len(own), np.int64)
+            if len(words.keys):
+                at = np.minimum(np.searchsorted(words.keys, own), len(words.keys) - 1)
+                counts = np.where(words.keys[at] == own, words.counts[at], 0)
+            chance, seen = trie.look_up(own[before], after.astype(np.uint64))
+            code = np.round(chance * -1000).astype(np.uint32) * np.uint32(2) + seen
+            yield _row(part, block, pack(counts), pack(code.astype(np.uint32)))
 
 
 def _gather(table: pa.Table) -> pa.Table:
     """The summed scores of one block's texts, with their ids."""
-    ids, sums = None, None
-    for part, payload in zip(table.column("part").to_pylist(), table.column("payload").to_pylist()):
-        if part == IDS:
-            ids = pa.ipc.open_stream(payload).read_all()
-    sums = np.zeros((5, ids.num_rows))
-    for part, payload in zip(table.column("part").to_pylist(), table.column("payload").to_pylist()):
-        if part != IDS:
-            texts, tokens, *others = unpack(payload, "i8", "i8", "f8", "f8", "f8", "f8")
-            for k, values in enumerate((tokens, *others)):
-                sums[k, texts] += values
+    rows = sorted(zip(*(table.column(c).to_pylist() for c in ("part", "words", "pairs"))))  # the block's own row is first
+    ids = pa.ipc.open_stream(rows[0][1]).read_all()
+    tokens = ids.column("tokens").to_numpy()
+    (places,) = unpack(rows[0][2], "u4")
+    place, last = np.split(places, [tokens.sum()])
+    counts = np.concatenate([unpack(words, "i8")[0] for _, words, _ in rows[1:]])[last]
+    codes = np.concatenate([unpack(pairs, "u4")[0] for _, _, pairs in rows[1:]])
+    frequency, unseen = np.log10(counts + 1.0), codes % 2 == 0
+    text = np.repeat(np.arange(len(tokens)), tokens)
+    values = (counts > 0, frequency, unseen, codes // 2 / -1000.0 + frequency * unseen)
+    sums = [np.bincount(text, weights=v[place], minlength=len(tokens)) for v in values]
     names = ["n_tokens", "n_known", "frequency", "n_unseen", "chance"]
-    return pa.Table.from_arrays([ids.column("id").combine_chunks(), *map(pa.array, sums)], names=["id", *names])
+    return pa.Table.from_arrays([ids.column("id").combine_chunks(), *map(pa.array, (tokens.astype(float), *sums))], names=["id", *names])
 
 
 def score_texts(docs: DataFrame, trained: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,15 +245,14 @@ def score_texts(docs: DataFrame, trained: str, *, id_col: str = "doc_id", text_c
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = max(1, math.ceil(size / PART_BYTES))
     spread = F.when(F.col("part") == IDS, F.pmod("block", F.lit(parts))).otherwise(F.col("part"))
-    bigrams = rows.mapInArrow(_bigrams(parts), _PACKED).repartition(parts, spread)
-    words = bigrams.mapInArrow(_score_bigrams(parts), _PACKED).repartition(parts, spread)
-    sums = settled(words.mapInArrow(_score_words, _PACKED))
+    asked = rows.mapInArrow(_questions(parts), _PACKED).repartition(parts, spread)
+    answers = settled(asked.mapInArrow(_answers, _PACKED))
     tokens = vocabulary = 0
-    for r in sums.where(F.col("part") == IDS - 1).select("payload").collect():  # one row per task
-        own = unpack(bytes(r["payload"]), "i8")[0]
+    for r in answers.where(F.col("part") == IDS - 1).select("words").collect():  # at most one row per task and owner
+        own = unpack(bytes(r["words"]), "i8")[0]
         tokens, vocabulary = tokens + int(own[0]), vocabulary + int(own[1])
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = sums.where(F.col("part") >= IDS).groupBy("block").applyInArrow(
+    texts = answers.where(F.col("part") >= IDS).groupBy("block").applyInArrow(
         _gather, f"id {id_type}, n_tokens double, n_known double, frequency double, n_unseen double, chance double"
     )
     whole = math.log10(tokens + vocabulary + 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -259,6 +260,34 @@ def test_scores_favour_what_was_learned(spark, docs, no_docs):
     assert ngram_scores.score_texts(no_docs, "true").count() == 0
 
 
+def test_scores_equal_a_plain_count(spark):
+    """The base score by a loop over the words, and the bigram score up to its rounding."""
+    texts = {k: " ".join(prose(k % 37, 5 + k % 60)).replace("b", "B") for k in range(300)} | {300: None, 301: " ", 302: "unknown words"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r for r in ngram_scores.score_texts(table, "doc_id < 200").collect()}
+    tokens = {k: [*(t or "").lower().split(), "</end>"] for k, t in texts.items()}
+    pairs = {k: list(zip(["<start>", *t], t)) for k, t in tokens.items()}
+    words = Counter(w for k, t in tokens.items() if k < 200 for w in t)
+    bigrams = Counter(p for k, t in pairs.items() if k < 200 for p in t)
+    contexts, followers = Counter(), Counter(a for a, _ in bigrams)
+    for (a, _), n in bigrams.items():
+        contexts[a] += n
+    total = sum(words.values())
+
+    def base(word: str) -> float:
+        return math.log10((words[word] + 1) / (total + len(words) + 1))
+
+    def chance(a: str, b: str) -> float:
+        if bigrams[a, b]:
+            return math.log10((bigrams[a, b] - ngram_scores.DISCOUNT) / contexts[a])
+        return base(b) + (math.log10(ngram_scores.DISCOUNT * followers[a] / contexts[a]) if contexts[a] else 0)
+
+    for k, own in tokens.items():
+        assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(own), sum(w in words for w in own), total)
+        assert math.isclose(got[k].base_score, sum(map(base, own)), rel_tol=1e-9)
+        assert abs(got[k].score - sum(chance(*p) for p in pairs[k])) <= 0.025 * len(own)
+
+
 def test_equal_blocks_are_scored_apart(spark):
     # Over 4 MiB of text, so each row is a block.
     rows = spark.range(0, 3, 1, 2).selectExpr("7L AS doc_id", "repeat('word ', 900000) AS text")
