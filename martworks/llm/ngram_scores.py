@@ -21,12 +21,14 @@ import math
 import tempfile
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from martworks.llm.elias_fano import EliasFano
 from martworks.llm.language_id import held_out
@@ -37,7 +39,7 @@ START, END = np.uint64(1), np.uint64(2)
 DISCOUNT = 0.75
 PART_BYTES = 32 << 20  # of text per task that owns words
 WORD_BITS = 32
-IDS = -1
+TEXTS, TOTALS = -1, -2
 _PACKED = "part int, block long, words binary, pairs binary"
 _SCHEMA = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary())])
 
@@ -62,49 +64,63 @@ def _row(part: int, block: int, words: bytes, pairs: bytes = b"") -> pa.RecordBa
     return pa.RecordBatch.from_pylist([{"part": part, "block": block, "words": words, "pairs": pairs}], _SCHEMA)
 
 
+class _Numbered(NamedTuple):
+    """A block's different words, numbered by their owner, and bigrams, numbered by their first word."""
+
+    tokens: np.ndarray  # per text
+    words: np.ndarray
+    owners: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    place: np.ndarray  # the bigram that ends at each token
+
+
+def _numbered(texts: pa.Array, parts: int) -> _Numbered:
+    found = hash_words(texts)
+    tokens = found.counts + 1
+    # 48 bits tell words apart and travel lighter than 64.
+    after = np.insert(found.hashes >> np.uint64(16), found.offsets[1:], END)
+    words, code = np.unique(np.append(after, START), return_inverse=True)
+    owners = (mixed(words) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(owners, kind="stable")
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    code = number[code]
+    before = np.roll(code[:-1], 1)
+    before[np.cumsum(tokens) - tokens] = code[-1]
+    pairs, place = np.unique(before << 32 | code[:-1], return_inverse=True)
+    return _Numbered(tokens, words[order], owners[order], pairs >> 32, pairs & 0xFFFFFFFF, place)
+
+
 def _questions(parts: int):
-    """Per block a row with its ids and the bigram at each place, and one for every task that owns words of it.
+    """Per block a row with its texts, and one for every task that owns words of it.
 
-    Words are numbered by their owner and bigrams by their first word, so the answers of
-    all owners, put one after the other, are in the order of those numbers.
+    The answers of all owners, put one after the other, are in the order of the block's numbers.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for at, batch in enumerate(blocks(batches)):
-            words = hash_words(batch.column("text"))
-            tokens = words.counts + 1
-            # 48 bits tell words apart and travel lighter than 64.
-            after = np.insert(words.hashes >> np.uint64(16), words.offsets[1:], END)
-            different, code = np.unique(np.append(after, START), return_inverse=True)
-            owner = (mixed(different) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(owner, kind="stable")
-            number = np.empty(len(order), np.int64)
-            number[order] = np.arange(len(order))
-            different, owner, code = different[order], owner[order], number[code]
-            before = np.roll(code[:-1], 1)
-            before[np.cumsum(tokens) - tokens] = code[-1]
-            pairs, place = np.unique(before << 32 | code[:-1], return_inverse=True)
-            first, last = pairs >> 32, pairs & 0xFFFFFFFF
-            trained = np.repeat(batch.column("trained").to_numpy(zero_copy_only=False), tokens)
-            word_counts = np.bincount(code[:-1][trained], minlength=len(different)).astype(np.uint32)
-            pair_counts = np.bincount(place[trained], minlength=len(pairs)).astype(np.uint32)
-
             sink = pa.BufferOutputStream()
-            ids = pa.RecordBatch.from_arrays([batch.column("id"), pa.array(tokens, pa.int64())], names=["id", "tokens"])
-            with pa.ipc.new_stream(sink, ids.schema) as stream:
-                stream.write_batch(ids)
-            listed = sink.getvalue().to_pybytes()
+            texts = batch.select(["id", "text"])
+            with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(texts)
+            kept = sink.getvalue().to_pybytes()
             # A repeated task gives its block the same number; equal rows elsewhere get another.
-            block = zlib.crc32(listed, zlib.crc32(b"%d %d" % (task, at))) << 31 | zlib.crc32(after.tobytes()) >> 1
-            yield _row(IDS, block, listed, pack(np.concatenate([place, last]).astype(np.uint32)))
-            cuts = np.searchsorted(owner, np.arange(parts + 1))
-            pair_cuts = np.searchsorted(first, cuts)
+            block = zlib.crc32(kept, zlib.crc32(b"%d %d" % (task, at))) << 31 | zlib.crc32(kept) >> 1
+            yield _row(TEXTS, block, kept)
+
+            own = _numbered(batch.column("text"), parts)
+            trained = own.place[np.repeat(batch.column("trained").to_numpy(zero_copy_only=False), own.tokens)]
+            pair_counts = np.bincount(trained, minlength=len(own.first)).astype(np.uint32)
+            word_counts = np.bincount(own.last[trained], minlength=len(own.words)).astype(np.uint32)
+            cuts = np.searchsorted(own.owners, np.arange(parts + 1))
+            pair_cuts = np.searchsorted(own.first, cuts)
             for k in np.flatnonzero(np.diff(cuts)):
-                own, asked = slice(cuts[k], cuts[k + 1]), slice(pair_cuts[k], pair_cuts[k + 1])
-                successors = different[last[asked]].astype(np.uint32)
-                contexts = (first[asked] - cuts[k]).astype(np.uint32)
-                yield _row(int(k), block, pack(different[own], word_counts[own]), pack(contexts, successors, pair_counts[asked]))
+                mine, asked = slice(cuts[k], cuts[k + 1]), slice(pair_cuts[k], pair_cuts[k + 1])
+                contexts = (own.first[asked] - cuts[k]).astype(np.uint32)
+                successors = own.words[own.last[asked]].astype(np.uint32)
+                yield _row(int(k), block, pack(own.words[mine], word_counts[mine]), pack(contexts, successors, pair_counts[asked]))
 
     return read
 
@@ -186,7 +202,7 @@ def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(batch.num_rows):
                     row = pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(batch.slice(at, 1).columns, _SCHEMA.types)], schema=_SCHEMA)
-                    if row.column("part")[0].as_py() == IDS:
+                    if row.column("part")[0].as_py() == TEXTS:
                         yield row
                         continue
                     stream.write_batch(row)
@@ -203,7 +219,7 @@ def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs.add(pair_keys(np.searchsorted(contexts.keys, own[before[met]]), after[met]), trained[met])
         pairs.merge()
         trie = BigramTrie(contexts, pairs, folder)
-        yield _row(IDS - 1, 0, pack(np.array([words.counts.sum(), len(words.keys)], np.int64)))
+        yield _row(TOTALS, -1, pack(np.array([words.counts.sum(), len(words.keys)], np.int64)))
         for part, block, asked, bigrams in _again(kept):
             own, _ = unpack(asked, "u8", "u4")
             before, after, _ = unpack(bigrams, "u4", "u4", "u4")
@@ -216,21 +232,27 @@ def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _row(part, block, pack(counts), pack(code.astype(np.uint32)))
 
 
-def _gather(table: pa.Table) -> pa.Table:
-    """The summed scores of one block's texts, with their ids."""
-    rows = sorted(zip(*(table.column(c).to_pylist() for c in ("part", "words", "pairs"))))  # the block's own row is first
-    ids = pa.ipc.open_stream(rows[0][1]).read_all()
-    tokens = ids.column("tokens").to_numpy()
-    (places,) = unpack(rows[0][2], "u4")
-    place, last = np.split(places, [tokens.sum()])
-    counts = np.concatenate([unpack(words, "i8")[0] for _, words, _ in rows[1:]])[last]
-    codes = np.concatenate([unpack(pairs, "u4")[0] for _, _, pairs in rows[1:]])
-    frequency, unseen = np.log10(counts + 1.0), codes % 2 == 0
-    text = np.repeat(np.arange(len(tokens)), tokens)
-    values = (counts > 0, frequency, unseen, codes // 2 / -1000.0 + frequency * unseen)
-    sums = [np.bincount(text, weights=v[place], minlength=len(tokens)) for v in values]
+def _gather(parts: int, id_type: pa.DataType):
+    """The summed scores of one block's texts; for the owners' totals, rows with tokens and vocabulary alone."""
     names = ["n_tokens", "n_known", "frequency", "n_unseen", "chance"]
-    return pa.Table.from_arrays([ids.column("id").combine_chunks(), *map(pa.array, (tokens.astype(float), *sums))], names=["id", *names])
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows = sorted(zip(*(table.column(c).to_pylist() for c in ("part", "words", "pairs"))))  # the texts come first
+        if rows[0][0] == TOTALS:
+            totals = np.array([unpack(words, "i8")[0] for _, words, _ in rows], float)
+            none = pa.nulls(len(rows), pa.float64())
+            return pa.Table.from_arrays([pa.nulls(len(rows), id_type), *map(pa.array, totals.T), none, none, none], names=["id", *names])
+        texts = pa.ipc.open_stream(rows[0][1]).read_all().combine_chunks()
+        own = _numbered(texts.column("text"), parts)
+        counts = np.concatenate([unpack(words, "i8")[0] for _, words, _ in rows[1:]])[own.last]
+        codes = np.concatenate([unpack(pairs, "u4")[0] for _, _, pairs in rows[1:]])
+        frequency, unseen = np.log10(counts + 1.0), codes % 2 == 0
+        text = np.repeat(np.arange(len(own.tokens)), own.tokens)
+        values = (counts > 0, frequency, unseen, codes // 2 / -1000.0 + frequency * unseen)
+        sums = [np.bincount(text, weights=v[own.place], minlength=len(own.tokens)) for v in values]
+        return pa.Table.from_arrays([texts.column("id"), *map(pa.array, (own.tokens.astype(float), *sums))], names=["id", *names])
+
+    return gather
 
 
 def score_texts(docs: DataFrame, trained: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -244,17 +266,15 @@ def score_texts(docs: DataFrame, trained: str, *, id_col: str = "doc_id", text_c
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.expr(trained), F.lit(False)).alias("trained"), F.coalesce(text_col, F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = max(1, math.ceil(size / PART_BYTES))
-    spread = F.when(F.col("part") == IDS, F.pmod("block", F.lit(parts))).otherwise(F.col("part"))
-    asked = rows.mapInArrow(_questions(parts), _PACKED).repartition(parts, spread)
-    answers = settled(asked.mapInArrow(_answers, _PACKED))
-    tokens = vocabulary = 0
-    for r in answers.where(F.col("part") == IDS - 1).select("words").collect():  # at most one row per task and owner
-        own = unpack(bytes(r["words"]), "i8")[0]
-        tokens, vocabulary = tokens + int(own[0]), vocabulary + int(own[1])
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = answers.where(F.col("part") >= IDS).groupBy("block").applyInArrow(
-        _gather, f"id {id_type}, n_tokens double, n_known double, frequency double, n_unseen double, chance double"
-    )
+    spread = F.when(F.col("part") == TEXTS, F.pmod("block", F.lit(parts))).otherwise(F.col("part"))
+    answers = rows.mapInArrow(_questions(parts), _PACKED).repartition(parts, spread).mapInArrow(_answers, _PACKED)
+    id_type = docs.schema[id_col].dataType
+    sums = settled(answers.groupBy("block").applyInArrow(
+        _gather(parts, to_arrow_type(id_type)), f"id {id_type.simpleString()}, n_tokens double, n_known double, frequency double, n_unseen double, chance double"
+    ))
+    totals = sums.where("frequency IS NULL").agg(F.sum("n_tokens"), F.sum("n_known")).first()
+    tokens, vocabulary = (int(n or 0) for n in totals)
+    texts = sums.where("frequency IS NOT NULL")
     whole = math.log10(tokens + vocabulary + 1)
     return texts.select(
         F.col("id").alias(id_col),
