@@ -118,8 +118,11 @@ def test_staging_filters_reach_the_scan(spark):
 
 
 def test_order_and_session_generators_follow_their_rules(spark):
-    a = G.gen_raw_orders(spark, 3000, seed=4)
-    b = G.gen_raw_orders(spark, 3000, seed=4).repartition(7)
+    source = SourceTables(spark, source_dir("sf0.001"))
+    choices = G.choices_of(source.read("raw_orders"), G.ORDER_CHOICES, most=4)
+    a = G.gen_raw_orders(spark, choices, 3000, seed=4)
+    b = G.gen_raw_orders(spark, choices, 3000, seed=4).repartition(7)
+    assert {c: {r[0] for r in a.select(c).distinct().collect()} for c in choices} == {c: set(v) for c, v in choices.items()}
     assert normalized_rows(a.collect()) == normalized_rows(b.collect())
     stats = a.agg(
         F.min(F.col("order_id").cast("long")), F.max(F.col("order_id").cast("long")),
@@ -128,11 +131,12 @@ def test_order_and_session_generators_follow_their_rules(spark):
     ).first()
     assert stats[0] == 1488 and stats[1] == 4487 and stats[2] == 67 and stats[3] == 200 and stats[4] == 3000
     assert abs(stats[5] - 0.25) < 0.03 and abs(stats[6] - 0.3) < 0.03
-    sessions = G.gen_raw_sessions(spark, 3000, seed=4)
+    devices = G.choices_of(source.read("raw_sessions"), G.SESSION_CHOICES)
+    sessions = G.gen_raw_sessions(spark, devices, 3000, seed=4)
     lengths = sessions.select((F.unix_seconds("session_end_ts") - F.unix_seconds("session_start_ts")).alias("s"))
     lo, hi = lengths.agg(F.min("s"), F.max("s")).first()
     assert 60 <= lo and hi <= 960
-    assert {r[0] for r in sessions.select("device_type").distinct().collect()} == set(G.DEVICE_TYPES)
+    assert {r[0] for r in sessions.select("device_type").distinct().collect()} == set(devices["device_type"])
 
 
 def test_unordered_keys_spread_a_single_partition_input(spark):
