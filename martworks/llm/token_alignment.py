@@ -120,21 +120,35 @@ def _written(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarra
     ]
 
 
+def chunk_starts(words: list[str]) -> list[int]:
+    """Where the runs of words start that are encoded as one text.
+
+    A word with white space at its end was the last of its text, so it ends its run: the
+    spaces of a next word would join its own, and both would be split otherwise than in their texts.
+    """
+    starts: list[int] = []
+    for at, before in enumerate(["", *words[:-1]] if words else []):
+        if not starts or at - starts[-1] == WORDS_AT_ONCE or before[-1:].isspace():
+            starts.append(at)
+    return starts
+
+
 class Words:
     """The different words of a block, each with the groups of its tokens."""
 
     def __init__(self, words: list[str], left: tuple[Encoder, list[bytes]], right: tuple[Encoder, list[bytes]]):
         self.exact = np.ones(len(words), bool)
         ids_a, ids_b = [], []
-        chunks = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
-        for number, both in enumerate(_encoded(["".join(c) for c in chunks], left, right)):
-            pairs = [both] if both else _encoded(chunks[number], left, right)
-            for at, pair in enumerate(pairs):
+        starts = chunk_starts(words)
+        chunks = [words[i:k] for i, k in zip(starts, [*starts[1:], len(words)])]
+        for start, chunk, both in zip(starts, chunks, _encoded(["".join(c) for c in chunks], left, right)):
+            pairs = [both] if both else _encoded(chunk, left, right)
+            for at, pair in enumerate(pairs, start):
                 if pair:
                     ids_a += pair[0]
                     ids_b += pair[1]
                 else:
-                    self.exact[number * WORDS_AT_ONCE + at] = False
+                    self.exact[at] = False
         a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
         size_a, size_b = (np.array([len(x) for x in table], np.int64) for _, table in (left, right))
         ends, cuts_a, cuts_b = common_cuts(size_a[a], size_b[b])

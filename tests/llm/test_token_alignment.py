@@ -24,11 +24,11 @@ def files():
     return f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
 
 
-def expected(files) -> list[tuple]:
+def expected(files, texts=TEXTS) -> list[tuple]:
     contents = [open(f, "rb").read() for f in files]
     (encode_a, bytes_a), (encode_b, bytes_b) = module.byte_level(contents[0]), module.pieces(contents[1])
     rows, linked = [], []
-    for text in TEXTS:
+    for text in texts:
         groups, full = [], f" {text}".encode()
         a, b = (encode_a([text])[0], encode_b([text])[0]) if text else ([], [])
         if text and b"".join(bytes_a[k] for k in a) == full == b"".join(bytes_b[k] for k in b):
@@ -63,6 +63,15 @@ def test_groups_links_and_weights(spark, files):
     assert want[8] == (0, 0, 0, 0, 0, 0, "") and want[7][0] > 0
 
 
+def test_white_space_at_the_end_of_a_text_stays_apart_from_the_next_text(spark, files):
+    #: Made up for this test; both tokenizers give every one of these texts back.
+    texts = ["fox  ", "a fox", "the 1's  .     ", "  fox", "end\n", "   one", "end\n\n ", "\n two", "last ", "fox the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: tuple(r)[1:] for r in module.align_tokens(docs, *files).collect()}
+    assert [got[k] for k in range(len(texts))] == expected(files, texts)
+    assert all(row[0] for row in got.values())
+
+
 def test_large_groups_are_counted_whole(monkeypatch):
     a, b, cuts = np.array([1, 2, 1, 1, 7]), np.array([5, 5, 6, 8]), (np.array([4, 5]), np.array([3, 4]))
     found = []
