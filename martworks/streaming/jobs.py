@@ -123,7 +123,8 @@ def _apply_daily_activity(namespace: str) -> Callable[[DataFrame, int], None]:
             ).saveAsTable(daily)
         # A replayed batch appends its rows again; the daily figures count whole
         # rows once, so the rewrite below gives the same result.
-        rows.write.insertInto(store)
+        # Rows of one date go together, so a batch adds few files to each date it touches.
+        rows.hint("rebalance", "activity_date").write.insertInto(store)
         touched = rows.select("activity_date").distinct()
         stored = spark.table(store)
         affected = stored.join(F.broadcast(touched), "activity_date", "left_semi").drop("activity_date")
