@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martworks.llm import chat_format, decontamination, fuzzy_lines, language_id, licenses
+from martworks.llm import chat_format, components, decontamination, fuzzy_lines, language_id, licenses
 from martworks.llm import near_duplicates, ngram_scores, source_mixing, text_quality, toxicity
 from martworks.llm.components import connected_components
 from martworks.llm.elias_fano import EliasFano
@@ -55,6 +55,23 @@ def test_components_of_chains_and_hubs(spark):
     assert {r.node: r.component for r in rows} == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 160)}
 
 
+def test_finished_components_are_stored_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "settled", lambda df, store=components.settled: stored.append(1) or store(df))
+    links = spark.createDataFrame([(1, 2), (1, 3), (4, 5)], "a long, b long")
+    assert {tuple(r) for r in connected_components(links, "a", "b").collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+    assert len(stored) == 1
+
+
+def test_runs_inside_long_words_among_short_ones(spark):
+    # Made up for this test: words of 12 and 13 characters, beside spaces of several kinds.
+    texts = ["abcdefghijkl abcdefghijklm", "  a\tabcdefghijklmn b  nopqrstuvwxyzab ", "short words only", "", "abcdefghijklmno"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, line string")
+    got = {r.k: r.inner for r in rows.select("k", fuzzy_lines._runs(rows.line)[1].alias("inner")).collect()}
+    words = {k: [w for w in t.split() if len(w) > 12] for k, t in enumerate(texts)}
+    assert got == {k: [w[a : a + 12] for w in long for a in range(1, len(w) - 11)] for k, long in words.items()}
+
+
 def test_repeated_lines(spark, no_docs):
     line = " ".join(prose(5, 30))
     near = line.replace(line.split()[15], "zzz", 1)
